@@ -1,0 +1,50 @@
+"""Reference SQL (DuckDB dialect) stating what each query returns.
+
+Every ``<name>.sql`` file is a SELECT over the raw tables registered as views
+under their own names (``listings_raw``, ``reviews_raw``, ``calendar_raw``,
+``topic_messages``). Files refer to the bronze and silver layers and to the
+pricing mart by name; :func:`compose` prefixes the common table expressions
+those names need, so each file stays a plain statement of one result. The
+tests run these statements in DuckDB and compare them with the Spark jobs.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+# Bronze in the default mode: every empty field of a raw table becomes NULL.
+BRONZE_CTES = {
+    "bronze_listings": "SELECT nullif(COLUMNS(*), '') FROM listings_raw",
+    "bronze_reviews": "SELECT nullif(COLUMNS(*), '') FROM reviews_raw",
+    "bronze_calendar": "SELECT nullif(COLUMNS(*), '') FROM calendar_raw",
+}
+# Layered names in dependency order, each defined by the file of the same name.
+LAYER_FILES = ["stg_listings", "stg_reviews", "stg_calendar", "neighbourhood_pricing"]
+
+
+def load(name: str) -> str:
+    """The text of ``<name>.sql``."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+def _strip(sql: str) -> str:
+    lines = [ln for ln in sql.splitlines() if not ln.lstrip().startswith("--")]
+    return "\n".join(lines).strip().rstrip(";")
+
+
+def available() -> list[str]:
+    """Names of all reference statements."""
+    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
+
+
+def compose(name: str) -> str:
+    """A self-contained statement for ``name`` over the raw-table views."""
+    body = _strip(load(name))
+    ctes = [f"{k} AS ({v})" for k, v in BRONZE_CTES.items()]
+    for layer in LAYER_FILES:
+        if layer == name:
+            break
+        ctes.append(f"{layer} AS ({_strip(load(layer))})")
+    if body[:5].upper() == "WITH ":
+        return "WITH " + ",\n".join(ctes) + ",\n" + body[5:]
+    return "WITH " + ",\n".join(ctes) + "\n" + body

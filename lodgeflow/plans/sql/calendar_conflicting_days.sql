@@ -1,0 +1,9 @@
+-- Listing days held more than once and whether their availability disagrees, in DuckDB.
+SELECT listing_id,
+       calendar_date,
+       CAST(count(*) AS BIGINT) AS copies,
+       CAST(count(DISTINCT s) AS BIGINT) AS versions,
+       count(DISTINCT coalesce(CAST(available AS VARCHAR), 'null')) >= 2 AS availability_conflict
+FROM (SELECT listing_id, calendar_date, available, s FROM stg_calendar s)
+GROUP BY listing_id, calendar_date
+HAVING count(*) > 1

@@ -1,0 +1,2 @@
+-- Silver calendar with exact copies counted once, in DuckDB.
+SELECT DISTINCT * FROM stg_calendar

@@ -1,0 +1,28 @@
+-- Host performance in DuckDB with each listing row counted once; distinct
+-- reviews still come from the listing-to-review join.
+WITH per_host AS (
+    SELECT
+        host_id, host_name, host_is_superhost, host_response_rate,
+        CAST(count(DISTINCT listing_id) AS BIGINT) AS total_listings,
+        CAST(sum(number_of_reviews) AS BIGINT) AS total_reviews,
+        CAST(CAST((2 * sum(CAST(review_scores_rating * 10000 AS HUGEINT)) + 100 * count(review_scores_rating))
+            // nullif(200 * count(review_scores_rating), 0) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) AS avg_rating,
+        CAST(CAST((2 * sum(CAST(price * 100 AS HUGEINT)) + count(price))
+            // nullif(2 * count(price), 0) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) AS avg_listing_price
+    FROM stg_listings
+    GROUP BY ALL
+),
+verified AS (
+    SELECT l.host_id, l.host_name, l.host_is_superhost, l.host_response_rate,
+           CAST(count(DISTINCT r.review_id) AS BIGINT) AS review_count_verified
+    FROM stg_listings l LEFT JOIN stg_reviews r ON l.listing_id = r.listing_id
+    GROUP BY ALL
+)
+SELECT p.*, v.review_count_verified
+FROM per_host p
+JOIN verified v
+  ON p.host_id IS NOT DISTINCT FROM v.host_id
+ AND p.host_name IS NOT DISTINCT FROM v.host_name
+ AND p.host_is_superhost IS NOT DISTINCT FROM v.host_is_superhost
+ AND p.host_response_rate IS NOT DISTINCT FROM v.host_response_rate
+ORDER BY total_reviews DESC NULLS FIRST

@@ -1,0 +1,7 @@
+-- Listing ids held by several silver rows, with copies and distinct versions, in DuckDB.
+SELECT listing_id,
+       CAST(count(*) AS BIGINT) AS copies,
+       CAST(count(DISTINCT s) AS BIGINT) AS versions
+FROM (SELECT listing_id, s FROM stg_listings s WHERE listing_id IS NOT NULL)
+GROUP BY listing_id
+HAVING count(*) > 1

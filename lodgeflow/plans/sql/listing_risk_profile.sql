@@ -1,0 +1,8 @@
+-- Shares of silver listings with the documented data risks, in DuckDB.
+SELECT CAST(count(*) AS BIGINT) AS listings,
+       100.0 * count(*) FILTER (WHERE review_scores_rating IS NULL) / nullif(count(*), 0) AS missing_rating_pct,
+       100.0 * count(*) FILTER (WHERE host_response_rate IS NULL) / nullif(count(*), 0) AS missing_response_rate_pct,
+       100.0 * count(*) FILTER (WHERE neighbourhood_group IS NULL) / nullif(count(*), 0) AS missing_group_pct,
+       100.0 * count(*) FILTER (WHERE price = 0) / nullif(count(*), 0) AS zero_price_pct,
+       100.0 * count(*) FILTER (WHERE price > 10000) / nullif(count(*), 0) AS high_price_pct
+FROM stg_listings

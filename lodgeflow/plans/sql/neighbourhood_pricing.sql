@@ -1,0 +1,18 @@
+-- Pricing mart in DuckDB. Means are rounded half up in integer units so no
+-- floating-point or double rounding enters; the median is widened before
+-- quantile_cont so its half-cent midpoint survives.
+SELECT
+    neighbourhood,
+    neighbourhood_group,
+    room_type,
+    CAST(count(*) AS BIGINT) AS listing_count,
+    CAST(CAST((2 * sum(CAST(price * 100 AS HUGEINT)) + count(*)) // (2 * count(*)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) AS avg_price,
+    CAST(round(quantile_cont(CAST(price AS DECIMAL(18,3)), 0.5), 2) AS DECIMAL(18,2)) AS median_price,
+    CAST(CAST((2 * sum(CAST(review_scores_rating * 10000 AS HUGEINT)) + 100 * count(review_scores_rating))
+        // nullif(200 * count(review_scores_rating), 0) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) AS avg_rating,
+    CAST(CAST((2 * sum(CAST(reviews_per_month * 10000 AS HUGEINT)) + 100 * count(reviews_per_month))
+        // nullif(200 * count(reviews_per_month), 0) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) AS avg_reviews_per_month
+FROM stg_listings
+WHERE price IS NOT NULL AND price > 0
+GROUP BY neighbourhood, neighbourhood_group, room_type
+ORDER BY neighbourhood_group NULLS LAST, neighbourhood NULLS LAST, room_type NULLS LAST

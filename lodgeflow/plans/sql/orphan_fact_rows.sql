@@ -1,0 +1,12 @@
+-- Review and calendar rows whose listing id is absent from silver listings, in DuckDB.
+SELECT 'stg_reviews' AS table_name,
+       CAST(count(*) AS BIGINT) AS fact_rows,
+       CAST(count(*) FILTER (WHERE listing_id NOT IN (SELECT listing_id FROM stg_listings)) AS BIGINT) AS orphan_rows,
+       CAST(count(DISTINCT listing_id) FILTER (WHERE listing_id NOT IN (SELECT listing_id FROM stg_listings)) AS BIGINT) AS orphan_listings
+FROM stg_reviews
+UNION ALL
+SELECT 'stg_calendar',
+       CAST(count(*) AS BIGINT),
+       CAST(count(*) FILTER (WHERE listing_id NOT IN (SELECT listing_id FROM stg_listings)) AS BIGINT),
+       CAST(count(DISTINCT listing_id) FILTER (WHERE listing_id NOT IN (SELECT listing_id FROM stg_listings)) AS BIGINT)
+FROM stg_calendar

@@ -1,0 +1,17 @@
+-- The pricing product's quality metrics against their thresholds, in DuckDB.
+WITH s AS (
+    SELECT count(*) AS n,
+           count(*) FILTER (WHERE neighbourhood IS NOT NULL AND room_type IS NOT NULL
+                            AND avg_price IS NOT NULL AND listing_count IS NOT NULL) AS complete,
+           count(DISTINCT (neighbourhood, room_type)) AS pairs,
+           count(*) FILTER (WHERE avg_price > 0) AS valid
+    FROM neighbourhood_pricing
+)
+SELECT 'completeness' AS metric, CAST(100.0 * complete / nullif(n, 0) AS DOUBLE) AS value, 99.0::DOUBLE AS threshold,
+       coalesce(100 * complete >= 99 * n AND n > 0, false) AS passed, CAST(n AS BIGINT) AS row_count FROM s
+UNION ALL
+SELECT 'uniqueness', CAST(100.0 * pairs / nullif(n, 0) AS DOUBLE), 100.0::DOUBLE,
+       coalesce(pairs = n AND n > 0, false), CAST(n AS BIGINT) FROM s
+UNION ALL
+SELECT 'validity', CAST(100.0 * valid / nullif(n, 0) AS DOUBLE), 99.0::DOUBLE,
+       coalesce(100 * valid >= 99 * n AND n > 0, false), CAST(n AS BIGINT) FROM s

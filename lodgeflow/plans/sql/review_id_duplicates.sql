@@ -1,0 +1,7 @@
+-- Review ids held by several silver rows, with copies and distinct versions, in DuckDB.
+SELECT review_id,
+       CAST(count(*) AS BIGINT) AS copies,
+       CAST(count(DISTINCT s) AS BIGINT) AS versions
+FROM (SELECT review_id, s FROM stg_reviews s)
+GROUP BY review_id
+HAVING count(*) > 1

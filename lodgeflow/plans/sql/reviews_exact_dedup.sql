@@ -1,0 +1,2 @@
+-- Silver reviews with exact copies counted once, in DuckDB.
+SELECT DISTINCT * FROM stg_reviews

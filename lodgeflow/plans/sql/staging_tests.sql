@@ -1,0 +1,14 @@
+-- The three declared silver tests, in DuckDB.
+SELECT test_name, failures, failures = 0 AS passed FROM (
+SELECT 'not_null_stg_listings_listing_id' AS test_name,
+       CAST(count(*) FILTER (WHERE listing_id IS NULL) AS BIGINT) AS failures
+FROM stg_listings
+UNION ALL
+SELECT 'unique_stg_listings_listing_id',
+       CAST(count(*) AS BIGINT)
+FROM (SELECT listing_id FROM stg_listings WHERE listing_id IS NOT NULL GROUP BY listing_id HAVING count(*) > 1)
+UNION ALL
+SELECT 'not_null_stg_reviews_review_id',
+       CAST(count(*) FILTER (WHERE review_id IS NULL) AS BIGINT)
+FROM stg_reviews
+)

@@ -1,0 +1,9 @@
+-- Silver reviews in DuckDB: both ids and a date present, comments dropped.
+SELECT
+    CAST(listing_id AS BIGINT) AS listing_id,
+    CAST(id AS BIGINT) AS review_id,
+    CAST(date AS DATE) AS review_date,
+    CAST(reviewer_id AS BIGINT) AS reviewer_id,
+    reviewer_name
+FROM bronze_reviews
+WHERE listing_id IS NOT NULL AND id IS NOT NULL AND date IS NOT NULL

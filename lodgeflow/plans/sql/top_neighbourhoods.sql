@@ -1,0 +1,6 @@
+-- The ten highest median prices for entire homes, in DuckDB.
+SELECT neighbourhood, median_price, avg_rating, listing_count
+FROM neighbourhood_pricing
+WHERE room_type = 'Entire home/apt'
+ORDER BY median_price DESC NULLS LAST, neighbourhood ASC NULLS LAST, neighbourhood_group ASC NULLS LAST
+LIMIT 10

@@ -1,0 +1,7 @@
+-- What each topic partition of the log holds, in DuckDB.
+SELECT topic, "partition",
+       CAST(count(*) AS BIGINT) AS messages,
+       min("offset") AS first_offset, max("offset") AS last_offset,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM topic_messages
+GROUP BY topic, "partition"

@@ -30,7 +30,8 @@ class StagedTable:
     layer: str
     name: str
     path: str
-    observation: Observation
+    observation: Observation | None = None
+    known_rows: int | None = None
 
     @property
     def qualified(self) -> str:
@@ -38,6 +39,8 @@ class StagedTable:
 
     @property
     def rows(self) -> int:
+        if self.known_rows is not None:
+            return self.known_rows
         return int(self.observation.get["rows"])
 
 
@@ -61,7 +64,17 @@ class Refresh:
         path = self.lake.version_path(layer, name, self.version)
         obs = Observation(f"rows_{layer}_{name}_{self.version}".replace("-", "_"))
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        self.staged.append(StagedTable(layer, name, path, obs))
+        self.staged.append(StagedTable(layer, name, path, observation=obs))
+        return self.lake.spark.read.parquet(path)
+
+    def path(self, layer: str, name: str) -> str:
+        """The folder of the next version of ``layer.name`` in this refresh."""
+        return self.lake.version_path(layer, name, self.version)
+
+    def adopt(self, layer: str, name: str, path: str, rows: int) -> DataFrame:
+        """Publish, with the others, a version some other writer (such as a
+        streaming sink) already wrote to ``path``."""
+        self.staged.append(StagedTable(layer, name, path, known_rows=rows))
         return self.lake.spark.read.parquet(path)
 
     def counts(self) -> list[tuple[str, str, int]]:

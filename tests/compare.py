@@ -1,0 +1,64 @@
+"""Result comparison between Spark DataFrames and DuckDB reference statements."""
+
+from __future__ import annotations
+
+import math
+from collections import Counter
+from datetime import date, datetime
+from decimal import Decimal
+
+import duckdb
+
+from lodgeflow.plans import sql as reference_sql
+
+VIEWS = ["listings_raw", "reviews_raw", "calendar_raw", "topic_messages"]
+
+
+def duckdb_rows(folder: str, name: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    for v in VIEWS:
+        con.execute(f"CREATE VIEW {v} AS SELECT * FROM read_parquet('{folder}/{v}.parquet')")
+    cur = con.execute(reference_sql.compose(name))
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, Decimal):
+        return ("dec", str(v.normalize()) if v != 0 else "0")
+    if isinstance(v, float):
+        return ("num", None if math.isnan(v) else round(v, 9))
+    if isinstance(v, int):
+        return ("num", v)
+    if isinstance(v, datetime):
+        return ("ts", v.isoformat())
+    if isinstance(v, date):
+        return ("date", v.isoformat())
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def normalized(rows) -> list[tuple]:
+    return [tuple(_norm(v) for v in r) for r in rows]
+
+
+def assert_same_rows(spark_df, folder: str, name: str, ordered: bool = False) -> int:
+    """Spark rows equal the reference rows as a multiset (or a sequence)."""
+    cols, expected = duckdb_rows(folder, name)
+    assert spark_df.columns == cols, (spark_df.columns, cols)
+    got = normalized(tuple(r) for r in spark_df.collect())
+    want = normalized(expected)
+    if ordered:
+        assert got == want
+    else:
+        missing = Counter(want) - Counter(got)
+        extra = Counter(got) - Counter(want)
+        assert not missing and not extra, (list(missing.items())[:5], list(extra.items())[:5])
+    return len(got)

@@ -1,0 +1,43 @@
+"""Each job against its DuckDB reference statement, on the regular and the odd data."""
+
+from __future__ import annotations
+
+import pytest
+
+from lodgeflow.jobs import gold, quality, silver, streams
+from tests.compare import assert_same_rows
+
+JOBS = {
+    "stg_listings": silver.stg_listings_job,
+    "stg_reviews": silver.stg_reviews_job,
+    "stg_calendar": silver.stg_calendar_job,
+    "neighbourhood_pricing": gold.neighbourhood_pricing,
+    "host_performance": gold.host_performance,
+    "host_performance_listing_weighted": gold.host_performance_listing_weighted,
+    "monthly_availability": gold.monthly_availability,
+    "top_neighbourhoods": gold.top_neighbourhoods,
+    "neighbourhood_pricing_dedup": gold.neighbourhood_pricing_dedup,
+    "host_performance_dedup": gold.host_performance_dedup,
+    "monthly_availability_dedup": gold.monthly_availability_dedup,
+    "reviews_exact_dedup": silver.reviews_exact_dedup,
+    "calendar_exact_dedup": silver.calendar_exact_dedup,
+    "staging_tests": quality.staging_tests,
+    "listing_id_duplicates": quality.listing_id_duplicates,
+    "review_id_duplicates": quality.review_id_duplicates,
+    "calendar_conflicting_days": quality.calendar_conflicting_days,
+    "orphan_fact_rows": quality.orphan_fact_rows,
+    "listing_risk_profile": quality.listing_risk_profile,
+    "pricing_quality_report": quality.pricing_quality_report,
+    "topic_replay_counts": streams.topic_replay_counts,
+}
+ORDERED = {"neighbourhood_pricing", "monthly_availability", "top_neighbourhoods", "neighbourhood_pricing_dedup"}
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_matches_reference(spark, small_dir, name):
+    assert_same_rows(JOBS[name](spark, small_dir), small_dir, name, ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_matches_reference_on_odd_rows(spark, odd_dir, name):
+    assert_same_rows(JOBS[name](spark, odd_dir), odd_dir, name, ordered=name in ORDERED)
