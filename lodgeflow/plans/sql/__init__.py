@@ -12,14 +12,42 @@ from __future__ import annotations
 
 from importlib import resources
 
-# Bronze in the default mode: every empty field of a raw table becomes NULL.
-BRONZE_CTES = {
-    "bronze_listings": "SELECT nullif(COLUMNS(*), '') FROM listings_raw",
-    "bronze_reviews": "SELECT nullif(COLUMNS(*), '') FROM reviews_raw",
-    "bronze_calendar": "SELECT nullif(COLUMNS(*), '') FROM calendar_raw",
-}
+from lodgeflow.sources.raw import RAW_COLUMNS
+from lodgeflow.sources.topic_log import TOPIC_OF_TABLE
+
+BRONZE_NAMES = {"listings_raw": "bronze_listings", "reviews_raw": "bronze_reviews", "calendar_raw": "bronze_calendar"}
 # Layered names in dependency order, each defined by the file of the same name.
-LAYER_FILES = ["stg_listings", "stg_reviews", "stg_calendar", "neighbourhood_pricing"]
+LAYER_FILES = ["stg_listings", "stg_reviews", "stg_calendar", "neighbourhood_pricing", "host_performance", "monthly_availability"]
+
+
+def raw_bronze(table: str) -> str:
+    """Bronze from a raw table: every empty field becomes NULL."""
+    return f"SELECT nullif(COLUMNS(*), '') FROM {table}"
+
+
+def topic_bronze(table: str) -> str:
+    """Bronze decoded from the table's topic: each key's value as text, line
+    breaks and tabs turned into spaces, then empty text as NULL."""
+    cols = ",\n    ".join(
+        f"nullif(regexp_replace(json_extract_string(value, '$.\"{c}\"'), '\\r\\n|[\\r\\n\\t]', ' ', 'g'), '') AS \"{c}\""
+        for c in RAW_COLUMNS[table]
+    )
+    return f"SELECT\n    {cols}\nFROM topic_messages WHERE topic = '{TOPIC_OF_TABLE[table]}'"
+
+
+BRONZE_SOURCES = {
+    "raw": raw_bronze,
+    "topic": topic_bronze,
+    "topic_distinct": lambda table: f"SELECT DISTINCT * FROM ({topic_bronze(table)})",
+}
+
+
+def bronze_source(sql: str) -> str:
+    """The bronze a statement declares in a ``-- bronze: <source>`` line (default raw)."""
+    for line in sql.splitlines():
+        if line.startswith("-- bronze:"):
+            return line.split(":", 1)[1].strip()
+    return "raw"
 
 
 def load(name: str) -> str:
@@ -39,8 +67,10 @@ def available() -> list[str]:
 
 def compose(name: str) -> str:
     """A self-contained statement for ``name`` over the raw-table views."""
-    body = _strip(load(name))
-    ctes = [f"{k} AS ({v})" for k, v in BRONZE_CTES.items()]
+    text = load(name)
+    body = _strip(text)
+    make = BRONZE_SOURCES[bronze_source(text)]
+    ctes = [f"{cte} AS ({make(table)})" for table, cte in BRONZE_NAMES.items()]
     for layer in LAYER_FILES:
         if layer == name:
             break

@@ -1,0 +1,10 @@
+-- Rows per table after a full refresh from the raw tables, in DuckDB.
+SELECT 'bronze' AS layer, 'listings_raw' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM bronze_listings
+UNION ALL SELECT 'bronze', 'reviews_raw', count(*) FROM bronze_reviews
+UNION ALL SELECT 'bronze', 'calendar_raw', count(*) FROM bronze_calendar
+UNION ALL SELECT 'silver', 'stg_listings', count(*) FROM stg_listings
+UNION ALL SELECT 'silver', 'stg_reviews', count(*) FROM stg_reviews
+UNION ALL SELECT 'silver', 'stg_calendar', count(*) FROM stg_calendar
+UNION ALL SELECT 'gold', 'neighbourhood_pricing', count(*) FROM neighbourhood_pricing
+UNION ALL SELECT 'gold', 'host_performance', count(*) FROM host_performance
+UNION ALL SELECT 'gold', 'monthly_availability', count(*) FROM monthly_availability

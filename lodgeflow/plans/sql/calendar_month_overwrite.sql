@@ -1,0 +1,4 @@
+-- Rows per month of the month-partitioned silver calendar after replacing October 2025, in DuckDB.
+SELECT CAST(date_trunc('month', calendar_date) AS DATE) AS month, CAST(count(*) AS BIGINT) AS row_count
+FROM stg_calendar
+GROUP BY 1

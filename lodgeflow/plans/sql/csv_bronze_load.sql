@@ -1,0 +1,10 @@
+-- Rows, header columns and NULL cells per bronze table loaded from CSV, in DuckDB.
+-- A missing cell is a raw cell that is NULL or empty.
+SELECT 'listings_raw' AS table_name, CAST((SELECT count(*) FROM listings_raw) AS BIGINT) AS row_count, CAST((SELECT count(*) FROM (DESCRIBE listings_raw)) AS INTEGER) AS column_count,
+       CAST((SELECT count(*) FROM listings_raw) * (SELECT count(*) FROM (DESCRIBE listings_raw)) - (SELECT count(*) FROM (UNPIVOT listings_raw ON COLUMNS(*) INTO NAME k VALUE v) WHERE v <> '') AS BIGINT) AS null_cells
+UNION ALL
+SELECT 'reviews_raw' AS table_name, CAST((SELECT count(*) FROM reviews_raw) AS BIGINT) AS row_count, CAST((SELECT count(*) FROM (DESCRIBE reviews_raw)) AS INTEGER) AS column_count,
+       CAST((SELECT count(*) FROM reviews_raw) * (SELECT count(*) FROM (DESCRIBE reviews_raw)) - (SELECT count(*) FROM (UNPIVOT reviews_raw ON COLUMNS(*) INTO NAME k VALUE v) WHERE v <> '') AS BIGINT) AS null_cells
+UNION ALL
+SELECT 'calendar_raw' AS table_name, CAST((SELECT count(*) FROM calendar_raw) AS BIGINT) AS row_count, CAST((SELECT count(*) FROM (DESCRIBE calendar_raw)) AS INTEGER) AS column_count,
+       CAST((SELECT count(*) FROM calendar_raw) * (SELECT count(*) FROM (DESCRIBE calendar_raw)) - (SELECT count(*) FROM (UNPIVOT calendar_raw ON COLUMNS(*) INTO NAME k VALUE v) WHERE v <> '') AS BIGINT) AS null_cells

@@ -1,0 +1,4 @@
+-- Rows per mart after a gold rebuild, in DuckDB.
+SELECT 'neighbourhood_pricing' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM neighbourhood_pricing
+UNION ALL SELECT 'host_performance', count(*) FROM host_performance
+UNION ALL SELECT 'monthly_availability', count(*) FROM monthly_availability

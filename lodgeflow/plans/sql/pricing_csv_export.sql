@@ -1,0 +1,21 @@
+-- Lines of the pricing CSV export, header first, in DuckDB.
+WITH fields AS (
+    SELECT
+        neighbourhood_group AS g, neighbourhood AS n, room_type AS r,
+        [neighbourhood, neighbourhood_group, room_type, CAST(listing_count AS VARCHAR),
+         CAST(avg_price AS VARCHAR), CAST(median_price AS VARCHAR),
+         CAST(avg_rating AS VARCHAR), CAST(avg_reviews_per_month AS VARCHAR)] AS f
+    FROM neighbourhood_pricing
+),
+lines AS (
+    SELECT g, n, r,
+           array_to_string(list_transform(f, lambda x: CASE
+               WHEN x IS NULL THEN ''
+               WHEN regexp_matches(x, '[,"\r\n]') THEN '"' || replace(x, '"', '""') || '"'
+               ELSE x END), ',') AS line
+    FROM fields
+)
+SELECT 1 AS line_no, 'neighbourhood,neighbourhood_group,room_type,listing_count,avg_price,median_price,avg_rating,avg_reviews_per_month' AS line
+UNION ALL
+SELECT CAST(1 + row_number() OVER (ORDER BY g NULLS LAST, n NULLS LAST, r NULLS LAST) AS INTEGER), line
+FROM lines

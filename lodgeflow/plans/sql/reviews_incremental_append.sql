@@ -1,0 +1,8 @@
+-- Silver reviews after appending only review ids new to a table of distinct pre-2025 reviews, in DuckDB.
+WITH existing AS (
+    SELECT DISTINCT * FROM stg_reviews WHERE review_date < DATE '2025-01-01'
+)
+SELECT * FROM existing
+UNION ALL
+SELECT * FROM (SELECT DISTINCT * FROM stg_reviews)
+WHERE review_id NOT IN (SELECT review_id FROM existing)

@@ -1,0 +1,4 @@
+-- Rows per silver table after a silver rebuild, in DuckDB.
+SELECT 'stg_listings' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM stg_listings
+UNION ALL SELECT 'stg_reviews', count(*) FROM stg_reviews
+UNION ALL SELECT 'stg_calendar', count(*) FROM stg_calendar

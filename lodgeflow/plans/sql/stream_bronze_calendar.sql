@@ -1,0 +1,3 @@
+-- bronze: topic
+-- Bronze calendar decoded from its topic, one row per message, in DuckDB.
+SELECT * FROM bronze_calendar

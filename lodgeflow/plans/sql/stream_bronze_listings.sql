@@ -1,0 +1,3 @@
+-- bronze: topic
+-- Bronze listings decoded from its topic, one row per message, in DuckDB.
+SELECT * FROM bronze_listings

@@ -1,0 +1,3 @@
+-- bronze: topic
+-- Bronze reviews decoded from its topic, one row per message, in DuckDB.
+SELECT * FROM bronze_reviews

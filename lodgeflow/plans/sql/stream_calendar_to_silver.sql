@@ -1,0 +1,3 @@
+-- bronze: topic
+-- Silver calendar from every decoded message of its topic, in DuckDB.
+SELECT * FROM stg_calendar

@@ -1,0 +1,4 @@
+-- Messages per topic that two drains around a restart deliver, in DuckDB.
+SELECT topic, CAST(count(*) AS BIGINT) AS message_count
+FROM topic_messages
+GROUP BY topic

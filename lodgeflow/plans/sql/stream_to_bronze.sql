@@ -1,0 +1,5 @@
+-- bronze: topic
+-- Bronze rows written per topic with messages, in DuckDB.
+SELECT 'raw.listings' AS topic, 'listings_raw' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM bronze_listings
+UNION ALL SELECT 'raw.reviews', 'reviews_raw', CAST(count(*) AS BIGINT) FROM bronze_reviews
+UNION ALL SELECT 'raw.calendar', 'calendar_raw', CAST(count(*) AS BIGINT) FROM bronze_calendar

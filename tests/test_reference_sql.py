@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lodgeflow.jobs import gold, quality, silver, streams
+from lodgeflow.jobs import gold, product, quality, refresh, silver, streams
 from tests.compare import assert_same_rows
 
 JOBS = {
@@ -29,8 +29,27 @@ JOBS = {
     "listing_risk_profile": quality.listing_risk_profile,
     "pricing_quality_report": quality.pricing_quality_report,
     "topic_replay_counts": streams.topic_replay_counts,
+    "stream_bronze_listings": streams.stream_bronze_listings,
+    "stream_bronze_reviews": streams.stream_bronze_reviews,
+    "stream_bronze_calendar": streams.stream_bronze_calendar,
+    "stream_listings_to_silver": streams.stream_listings_to_silver,
+    "stream_reviews_to_silver": streams.stream_reviews_to_silver,
+    "stream_calendar_to_silver": streams.stream_calendar_to_silver,
+    "stream_to_bronze": streams.stream_to_bronze,
+    "stream_refresh": streams.stream_refresh,
+    "stream_refresh_dedup": streams.stream_refresh_dedup,
+    "batch_refresh": refresh.batch_refresh,
+    "silver_refresh": refresh.silver_refresh,
+    "gold_refresh": refresh.gold_refresh,
+    "pricing_csv_export": product.pricing_csv_export,
+}
+ORDERED = {
+    "neighbourhood_pricing",
+    "monthly_availability",
+    "top_neighbourhoods",
+    "neighbourhood_pricing_dedup",
+    "pricing_csv_export",
 }
-ORDERED = {"neighbourhood_pricing", "monthly_availability", "top_neighbourhoods", "neighbourhood_pricing_dedup"}
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
