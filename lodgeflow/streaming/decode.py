@@ -19,16 +19,18 @@ def sanitize_text(c: Column) -> Column:
 def first_message_keys(log: DataFrame, topic: str) -> list[str]:
     """Keys of the topic's first message (lowest partition, then offset), in order.
 
-    One aggregation over the topic's rows; only the key list of a single
-    message reaches the driver.
+    Two small reads: the smallest ``(partition, offset)`` of the topic, which
+    touches only those narrow columns, then that single message, which the
+    Parquet reader finds through pushed-down equality filters. Only the key list
+    of one message reaches the driver.
     """
-    first = (
-        log.where(F.col("topic") == F.lit(topic))
-        .agg(F.min_by("value", F.struct("partition", "offset")).alias("v"))
-        .select(F.json_object_keys("v").alias("keys"))
-        .first()
-    )
-    return list(first["keys"]) if first and first["keys"] else []
+    in_topic = log.where(F.col("topic") == F.lit(topic))
+    first = in_topic.agg(F.min(F.struct("partition", "offset")).alias("p")).first()
+    if first is None or first["p"] is None:
+        return []
+    position = (F.col("partition") == F.lit(first["p"]["partition"])) & (F.col("offset") == F.lit(first["p"]["offset"]))
+    keys = in_topic.where(position).select(F.json_object_keys("value").alias("keys")).first()
+    return list(keys["keys"]) if keys and keys["keys"] else []
 
 
 def text_schema(columns: list[str]) -> StructType:
