@@ -5,9 +5,10 @@ measures, deduplicated silver) and the documented top-neighbourhoods question.""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodgeflow.jobs import inputs
-from lodgeflow.plans import marts
+from lodgeflow.plans import insights, marts
 from lodgeflow.sources.lakehouse import Lakehouse
 
 
@@ -67,3 +68,14 @@ def monthly_availability_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly availability over silver calendar and listings with exact copies counted once."""
     mart = marts.monthly_availability(inputs.distinct_calendar(spark, folder), inputs.distinct_listings(spark, folder))
     return mart.orderBy(*marts.availability_order())
+
+
+def review_activity_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Review rows and reviewed listings per neighbourhood, district and month."""
+    activity = insights.review_activity_by_month(inputs.silver_reviews(spark, folder), inputs.silver_listings(spark, folder))
+    return activity.orderBy(*[F.col(c).asc_nulls_last() for c in ["month", "neighbourhood_group", "neighbourhood"]])
+
+
+def host_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest hosts by listings and their share of the market."""
+    return insights.host_concentration(inputs.silver_listings(spark, folder), inputs.silver_reviews(spark, folder)).orderBy("rank")

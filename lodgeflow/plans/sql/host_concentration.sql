@@ -1,0 +1,23 @@
+-- The ten hosts with the most listings and their market shares, in DuckDB.
+WITH host_listing AS (
+    SELECT DISTINCT host_id, listing_id FROM stg_listings WHERE host_id IS NOT NULL
+),
+per_host AS (
+    SELECT h.host_id,
+           CAST(count(DISTINCT h.listing_id) AS BIGINT) AS listings,
+           CAST(count(r.listing_id) AS BIGINT) AS review_rows
+    FROM host_listing h LEFT JOIN stg_reviews r ON r.listing_id = h.listing_id
+    GROUP BY h.host_id
+),
+totals AS (SELECT sum(listings) AS l, sum(review_rows) AS r FROM per_host),
+ranked AS (
+    SELECT row_number() OVER (ORDER BY listings DESC, review_rows DESC, host_id) AS rank, *
+    FROM per_host
+)
+SELECT CAST(rank AS INTEGER) AS rank, host_id, listings, review_rows,
+       CAST(CAST((2 * 10000 * listings + l) // (2 * l) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) AS listing_share_pct,
+       CAST(CAST((2 * 10000 * review_rows + r) // nullif(2 * r, 0) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) AS review_share_pct,
+       CAST(CAST((2 * 10000 * sum(listings) OVER (ORDER BY rank) + l) // (2 * l) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) AS cumulative_listing_share_pct
+FROM ranked, totals
+WHERE rank <= 10
+ORDER BY rank

@@ -1,0 +1,13 @@
+-- Review rows and reviewed listings per neighbourhood, district and review month, in DuckDB.
+WITH places AS (
+    SELECT DISTINCT listing_id, neighbourhood, neighbourhood_group FROM stg_listings
+)
+SELECT p.neighbourhood,
+       p.neighbourhood_group,
+       CAST(date_trunc('month', r.review_date) AS DATE) AS month,
+       CAST(count(*) AS BIGINT) AS reviews,
+       CAST(count(DISTINCT r.listing_id) AS BIGINT) AS reviewed_listings
+FROM stg_reviews r
+JOIN places p ON r.listing_id = p.listing_id
+GROUP BY 1, 2, 3
+ORDER BY month NULLS LAST, neighbourhood_group NULLS LAST, neighbourhood NULLS LAST

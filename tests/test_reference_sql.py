@@ -42,6 +42,8 @@ JOBS = {
     "silver_refresh": refresh.silver_refresh,
     "gold_refresh": refresh.gold_refresh,
     "pricing_csv_export": product.pricing_csv_export,
+    "review_activity_by_month": gold.review_activity_by_month,
+    "host_concentration": gold.host_concentration,
 }
 ORDERED = {
     "neighbourhood_pricing",
@@ -49,6 +51,8 @@ ORDERED = {
     "top_neighbourhoods",
     "neighbourhood_pricing_dedup",
     "pricing_csv_export",
+    "review_activity_by_month",
+    "host_concentration",
 }
 
 
