@@ -23,6 +23,13 @@ from pyspark.sql.types import DecimalType
 
 from lodgeflow.functions.arithmetic import MEASURE, percent_half_up, ratio_half_up, unscaled
 from lodgeflow.functions.parsing import month_start
+from lodgeflow.operators.relational import (
+    ascending_nulls_last,
+    descending_nulls_first,
+    filter_equals,
+    filter_positive,
+    top_k,
+)
 
 PRICING_KEYS = ["neighbourhood", "neighbourhood_group", "room_type"]
 HOST_KEYS = ["host_id", "host_name", "host_is_superhost", "host_response_rate"]
@@ -58,17 +65,17 @@ ENTIRE_HOME = "Entire home/apt"
 
 def pricing_order() -> list[Column]:
     """Published order of the pricing mart: district, neighbourhood, room type; NULL last."""
-    return [F.col(c).asc_nulls_last() for c in ["neighbourhood_group", "neighbourhood", "room_type"]]
+    return ascending_nulls_last(["neighbourhood_group", "neighbourhood", "room_type"])
 
 
 def host_order() -> list[Column]:
     """Hosts by total reviews, largest first with NULL first; keys break ties."""
-    return [F.col("total_reviews").desc_nulls_first()] + [F.col(c).asc_nulls_last() for c in HOST_KEYS]
+    return [descending_nulls_first("total_reviews")] + ascending_nulls_last(HOST_KEYS)
 
 
 def availability_order() -> list[Column]:
     """Month, then district, then neighbourhood; NULL last."""
-    return [F.col(c).asc_nulls_last() for c in ["month", "neighbourhood_group", "neighbourhood"]]
+    return ascending_nulls_last(["month", "neighbourhood_group", "neighbourhood"])
 
 
 def exact_median(c: Column) -> Column:
@@ -89,7 +96,7 @@ def neighbourhood_pricing(listings: DataFrame) -> DataFrame:
     The exact median keeps a value-to-count map per group, so its memory grows
     with the number of distinct prices in a group, not with its rows.
     """
-    priced = listings.where(F.col("price") > 0)
+    priced = filter_positive(listings, "price")
     agg = priced.groupBy(*PRICING_KEYS).agg(
         F.count(F.lit(1)).alias("listing_count"),
         F.sum(unscaled(F.col("price"), MONEY_SCALE)).alias("_price_units"),
@@ -116,7 +123,7 @@ def neighbourhood_pricing_approx(listings: DataFrame, accuracy: int = 10000) ->
     stays bounded however many distinct prices a group holds; its rank error is
     at most ``listing_count / accuracy``.
     """
-    priced = listings.where(F.col("price") > 0)
+    priced = filter_positive(listings, "price")
     agg = priced.groupBy(*PRICING_KEYS).agg(
         F.count(F.lit(1)).alias("listing_count"),
         F.sum(unscaled(F.col("price"), MONEY_SCALE)).alias("_price_units"),
@@ -137,16 +144,9 @@ def top_neighbourhoods(pricing: DataFrame, room_type: str = ENTIRE_HOME, k: int
     Planned as a bounded top-k (``TakeOrderedAndProject``): each task keeps only
     its best ``k`` rows.
     """
-    return (
-        pricing.where(F.col("room_type") == F.lit(room_type))
-        .orderBy(
-            F.col("median_price").desc_nulls_last(),
-            F.col("neighbourhood").asc_nulls_last(),
-            F.col("neighbourhood_group").asc_nulls_last(),
-        )
-        .limit(k)
-        .select("neighbourhood", "median_price", "avg_rating", "listing_count")
-    )
+    order = [F.col("median_price").desc_nulls_last()] + ascending_nulls_last(["neighbourhood", "neighbourhood_group"])
+    best = top_k(filter_equals(pricing, "room_type", room_type), order, k)
+    return best.select("neighbourhood", "median_price", "avg_rating", "listing_count")
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:

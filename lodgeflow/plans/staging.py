@@ -156,12 +156,13 @@ def listings_keep(bronze: DataFrame) -> Column:
 
 
 def reviews_keep(bronze: DataFrame) -> Column:
-    """Silver reviews need both ids present and a non-blank date."""
+    """Silver reviews need both ids present (an empty id reaches conversion and
+    fails) and a non-blank date."""
     return F.col("listing_id").isNotNull() & F.col("id").isNotNull() & non_blank(F.col("date"))
 
 
 def calendar_keep(bronze: DataFrame) -> Column:
-    """Silver calendar days need a listing id and a non-blank date."""
+    """Silver calendar days need a listing id present and a non-blank date."""
     return F.col("listing_id").isNotNull() & non_blank(F.col("date"))
 
 
@@ -178,7 +179,13 @@ class SilverSpec:
     def columns(self) -> list[str]:
         return [r.target for r in self.rules]
 
+    @property
+    def renames(self) -> dict[str, str]:
+        """Bronze column to silver column, for the kept columns."""
+        return {r.source: r.target for r in self.rules}
+
     def build(self, bronze: DataFrame) -> DataFrame:
+        """Filter to the kept rows, then convert and rename every kept column."""
         return bronze.where(self.keep(bronze)).select(*[r.column(self.name) for r in self.rules])
 
 
