@@ -25,9 +25,9 @@ from lodgeflow.streaming.ingest import LogSource, drain_topics, progress_folder,
 from lodgeflow.streaming.decode import first_message_keys
 
 
-def folder_log(folder: str, max_files_per_trigger: int | None = None) -> LogSource:
+def folder_log(folder: str) -> LogSource:
     """The log table kept in a folder of raw tables."""
-    return LogSource(folder, f"{LOG_TABLE}.parquet", max_files_per_trigger)
+    return LogSource(folder, f"{LOG_TABLE}.parquet")
 
 
 def topic_replay_counts(spark: SparkSession, folder: str) -> DataFrame:

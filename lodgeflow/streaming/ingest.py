@@ -22,6 +22,11 @@ from lodgeflow.sources.topic_log import read_log, stream_log
 from lodgeflow.streaming.decode import decode_messages, first_message_keys
 
 
+# Files one micro-batch of a drain may take: large logs are drained in bounded
+# batches, each committed to the checkpoint, so a restart repeats at most one.
+DEFAULT_FILES_PER_BATCH = 2000
+
+
 @dataclass(frozen=True)
 class LogSource:
     """Where a log lives: its folder, an optional file-name filter and the
@@ -29,7 +34,7 @@ class LogSource:
 
     path: str
     file_filter: str | None = None
-    max_files_per_trigger: int | None = None
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH
 
     def batch(self, spark: SparkSession) -> DataFrame:
         return read_log(spark, self.path, self.file_filter)
