@@ -149,39 +149,11 @@ def top_neighbourhoods(pricing: DataFrame, room_type: str = ENTIRE_HOME, k: int
     return best.select("neighbourhood", "median_price", "avg_rating", "listing_count")
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    l, r = left.alias("l"), right.alias("r")
-    cond = None
-    for k in keys:
-        term = F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}"))
-        cond = term if cond is None else cond & term
-    other = [F.col(f"r.{c}") for c in right.columns if c not in keys]
-    return l.join(r, cond, how).select(*[F.col(f"l.{c}") for c in left.columns], *other)
-
-
 def host_listing_groups(listings: DataFrame) -> DataFrame:
     """Distinct (listing, host group) pairs: which host groups each listing id feeds."""
     return listings.select("listing_id", *HOST_KEYS).distinct()
 
 
-def host_verified_reviews(listings: DataFrame, reviews: DataFrame, approximate: bool = False) -> DataFrame:
-    """Distinct review ids per host group among the reviews joined to its listings.
-
-    Reviews meet the (small) listing-to-host map once; the distinct count then
-    shuffles on (host group, review id), which spreads even the largest host.
-    Spark's adaptive execution broadcasts the map when it is small and splits a
-    skewed listing partition otherwise. ``approximate`` swaps the exact distinct
-    for a fixed-size HyperLogLog++ sketch per group.
-    """
-    pairs = reviews.where(F.col("review_id").isNotNull()).select("listing_id", "review_id")
-    joined = pairs.join(host_listing_groups(listings), "listing_id")
-    if approximate:
-        measure = F.approx_count_distinct("review_id", 0.01)
-    else:
-        measure = F.count_distinct("review_id")
-    return joined.groupBy(*HOST_KEYS).agg(measure.alias("_verified"))
-
-
 def host_performance(listings: DataFrame, reviews: DataFrame, weighting: str = "review_rows") -> DataFrame:
     """Per host group: distinct listings, review-counter total, mean rating, mean
     price and distinct reviews.
@@ -190,6 +162,11 @@ def host_performance(listings: DataFrame, reviews: DataFrame, weighting: str = "
     rows)``, exactly as aggregating after a listing-to-review left join would;
     the weights come from a per-listing review count instead of materialising
     the fan-out. ``weighting="listing"`` weighs every listing row once.
+
+    Three kinds of rows meet in one final aggregation by host group: weighted
+    listing rows (sums), distinct (group, listing) pairs (listing count) and
+    distinct (group, review) pairs (verified reviews). Each kind is already
+    reduced before that shuffle, and no join between aggregates is needed.
     """
     if weighting == "review_rows":
         review_rows = reviews.groupBy("listing_id").agg(F.count(F.lit(1)).alias("_review_rows"))
@@ -203,36 +180,64 @@ def host_performance(listings: DataFrame, reviews: DataFrame, weighting: str = "
 
     w = F.col("_w")
     rating, price = F.col("review_scores_rating"), F.col("price")
-    main = weighted.groupBy(*HOST_KEYS).agg(
-        F.count_distinct("listing_id").alias("total_listings"),
-        F.sum(F.col("number_of_reviews").cast("long") * w).alias("total_reviews"),
-        F.sum(unscaled(rating, SCORE_SCALE) * w).alias("_rating_units"),
-        F.sum(F.when(rating.isNotNull(), w)).alias("_rating_w"),
-        F.sum(unscaled(price, MONEY_SCALE) * w).alias("_price_units"),
-        F.sum(F.when(price.isNotNull(), w)).alias("_price_w"),
+    units = DecimalType(38, 0)
+    nothing_long, nothing_units = F.lit(None).cast("long"), F.lit(None).cast(units)
+    measures = ["_listing", "_reviews", "_rating_units", "_rating_w", "_price_units", "_price_w", "_verified"]
+
+    listing_rows = weighted.select(
+        *HOST_KEYS,
+        F.lit(0).cast("long").alias("_listing"),
+        (F.col("number_of_reviews").cast("long") * w).alias("_reviews"),
+        (unscaled(rating, SCORE_SCALE) * w).cast(units).alias("_rating_units"),
+        F.when(rating.isNotNull(), w).alias("_rating_w"),
+        (unscaled(price, MONEY_SCALE) * w).cast(units).alias("_price_units"),
+        F.when(price.isNotNull(), w).alias("_price_w"),
+        F.lit(0).cast("long").alias("_verified"),
+    )
+    groups = host_listing_groups(listings)
+    listing_marks = groups.select(
+        *HOST_KEYS, F.lit(1).cast("long").alias("_listing"), nothing_long.alias("_reviews"),
+        nothing_units.alias("_rating_units"), nothing_long.alias("_rating_w"), nothing_units.alias("_price_units"),
+        nothing_long.alias("_price_w"), F.lit(0).cast("long").alias("_verified"),
+    )
+    pairs = reviews.where(F.col("review_id").isNotNull()).select("listing_id", "review_id")
+    review_marks = (
+        pairs.join(groups, "listing_id").select(*HOST_KEYS, "review_id").distinct().select(
+            *HOST_KEYS, F.lit(0).cast("long").alias("_listing"), nothing_long.alias("_reviews"),
+            nothing_units.alias("_rating_units"), nothing_long.alias("_rating_w"), nothing_units.alias("_price_units"),
+            nothing_long.alias("_price_w"), F.lit(1).cast("long").alias("_verified"),
+        )
     )
-    verified = host_verified_reviews(listings, reviews)
-    joined = _null_safe_join(main, verified, HOST_KEYS, "left")
-    return joined.select(
+    combined = listing_rows.unionByName(listing_marks).unionByName(review_marks)
+    agg = combined.groupBy(*HOST_KEYS).agg(*[F.sum(m).alias(m) for m in measures])
+    return agg.select(
         *HOST_KEYS,
-        "total_listings",
-        "total_reviews",
+        F.col("_listing").alias("total_listings"),
+        F.col("_reviews").alias("total_reviews"),
         ratio_half_up(F.col("_rating_units"), F.col("_rating_w"), shift=SCORE_SCALE - 2).alias("avg_rating"),
         ratio_half_up(F.col("_price_units"), F.col("_price_w")).alias("avg_listing_price"),
-        F.coalesce(F.col("_verified"), F.lit(0).cast("long")).alias("review_count_verified"),
+        F.col("_verified").alias("review_count_verified"),
     )
 
 
-def host_review_counts_approx(listings: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Host groups with distinct listings and an approximate distinct-review count."""
-    main = listings.groupBy(*HOST_KEYS).agg(F.count_distinct("listing_id").alias("total_listings"))
-    verified = host_verified_reviews(listings, reviews, approximate=True)
-    joined = _null_safe_join(main, verified, HOST_KEYS, "left")
-    return joined.select(
-        *HOST_KEYS,
-        "total_listings",
-        F.coalesce(F.col("_verified"), F.lit(0).cast("long")).alias("approx_review_count"),
+def host_review_counts_approx(listings: DataFrame, reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Host groups with distinct listings and an approximate distinct-review count.
+
+    Distinct (group, listing) pairs and the (group, review) pairs of joined
+    reviews meet in one aggregation by host group: listing pairs are counted,
+    review ids feed a fixed-size HyperLogLog++ sketch (relative standard error
+    ``rsd``) that merges across tasks without ever gathering a group's ids.
+    A group without reviews gets an empty sketch, which counts 0.
+    """
+    groups = host_listing_groups(listings)
+    listing_marks = groups.select(*HOST_KEYS, F.lit(1).cast("long").alias("_listing"), F.lit(None).cast("long").alias("review_id"))
+    pairs = reviews.where(F.col("review_id").isNotNull()).select("listing_id", "review_id")
+    review_marks = pairs.join(groups, "listing_id").select(*HOST_KEYS, F.lit(0).cast("long").alias("_listing"), "review_id")
+    agg = listing_marks.unionByName(review_marks).groupBy(*HOST_KEYS).agg(
+        F.sum("_listing").alias("total_listings"),
+        F.approx_count_distinct("review_id", rsd).alias("approx_review_count"),
     )
+    return agg.select(*HOST_KEYS, "total_listings", "approx_review_count")
 
 
 def monthly_availability(calendar: DataFrame, listings: DataFrame) -> DataFrame:
