@@ -23,24 +23,29 @@ SILVER_OF_BRONZE = {
 
 
 def stage_bronze(job: Refresh, bronze: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write each bronze table; returns them as written."""
-    return {name: job.stage("bronze", name, df) for name, df in bronze.items()}
+    """Write the bronze tables (concurrently); returns them as written."""
+    return job.stage_all("bronze", bronze)
 
 
 def stage_silver(job: Refresh, bronze: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Conform and write the three silver tables; returns them as written."""
-    out = {}
-    for bronze_name, (silver_name, build) in SILVER_OF_BRONZE.items():
-        out[silver_name] = job.stage("silver", silver_name, build(bronze[bronze_name]))
-    return out
+    frames = {
+        silver_name: build(bronze[bronze_name]) for bronze_name, (silver_name, build) in SILVER_OF_BRONZE.items()
+    }
+    return job.stage_all("silver", frames)
 
 
 def stage_gold(job: Refresh, silver: dict[str, DataFrame]) -> None:
     """Build and write the three marts from silver."""
     listings, reviews, calendar = silver["stg_listings"], silver["stg_reviews"], silver["stg_calendar"]
-    job.stage("gold", "neighbourhood_pricing", marts.neighbourhood_pricing(listings))
-    job.stage("gold", "host_performance", marts.host_performance(listings, reviews))
-    job.stage("gold", "monthly_availability", marts.monthly_availability(calendar, listings))
+    job.stage_all(
+        "gold",
+        {
+            "neighbourhood_pricing": marts.neighbourhood_pricing(listings),
+            "host_performance": marts.host_performance(listings, reviews),
+            "monthly_availability": marts.monthly_availability(calendar, listings),
+        },
+    )
 
 
 def report(spark: SparkSession, job: Refresh, with_layer: bool = True) -> DataFrame:

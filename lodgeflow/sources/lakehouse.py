@@ -15,6 +15,7 @@ cluster sets to shared storage.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -59,13 +60,40 @@ class Refresh:
         Later steps of the same refresh read the staged version, which also cuts
         the lineage between layers.
         """
+        staged = self._write_version(layer, name, df)
+        self.staged.append(staged)
+        return self.lake.spark.read.parquet(staged.path)
+
+    def stage_all(self, layer: str, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Stage several independent tables of one layer as concurrent Spark jobs.
+
+        Spark schedules jobs submitted from different threads side by side, so
+        tables whose scans leave executors idle overlap instead of queueing.
+        The first failure is raised after all writes have finished; nothing is
+        published in that case.
+        """
+        if len(frames) <= 1:
+            return {name: self.stage(layer, name, df) for name, df in frames.items()}
+        with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+            futures = {name: pool.submit(self._write_version, layer, name, df) for name, df in frames.items()}
+            results = {name: f.exception() or f.result() for name, f in futures.items()}
+        errors = [r for r in results.values() if isinstance(r, BaseException)]
+        if errors:
+            raise errors[0]
+        out = {}
+        for name in frames:
+            staged = results[name]
+            self.staged.append(staged)
+            out[name] = self.lake.spark.read.parquet(staged.path)
+        return out
+
+    def _write_version(self, layer: str, name: str, df: DataFrame) -> StagedTable:
         if layer not in LAYERS:
             raise ValueError(f"unknown layer {layer!r}")
         path = self.lake.version_path(layer, name, self.version)
         obs = Observation(f"rows_{layer}_{name}_{self.version}".replace("-", "_"))
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        self.staged.append(StagedTable(layer, name, path, observation=obs))
-        return self.lake.spark.read.parquet(path)
+        return StagedTable(layer, name, path, observation=obs)
 
     def path(self, layer: str, name: str) -> str:
         """The folder of the next version of ``layer.name`` in this refresh."""
