@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow.operators.dedup import exact_distinct
-from lodgeflow.operators.maintenance import KeyedTable
+from lodgeflow.operators.maintenance import KeyedTable, read_parquet_if_present
 from lodgeflow.plans import pipeline
 from lodgeflow.plans.staging import STG_CALENDAR, STG_LISTINGS, STG_REVIEWS, SilverSpec
 from lodgeflow.jobs.silver import LATEST_COLUMNS
@@ -147,7 +147,10 @@ def _silver_stream(spark: SparkSession, source: LogSource, spec: SilverSpec, nam
     if columns:
         rows = spec.build(decoded_topic(spark, source, topic, columns))
         await_all([start_file_sink(rows, sink, progress, f"{name}_{source.identity()}")])
-    return spark.read.schema(_spec_schema(spark, spec)).parquet(sink)
+    written = read_parquet_if_present(spark, sink)
+    if written is None:
+        return spark.createDataFrame([], _spec_schema(spark, spec))
+    return written
 
 
 def _pair_id(source: LogSource, sink: str) -> str:

@@ -40,8 +40,8 @@ def read_csv_text(spark: SparkSession, path: str, empty: str = EMPTY_AS_NULL, mo
 def cell_census(df: DataFrame) -> tuple[Column, Column]:
     """Aggregates counting NULL cells and empty-string cells over all columns."""
     nulls = reduce(lambda a, b: a + b, [F.col(c).isNull().cast("long") for c in df.columns])
-    blanks = reduce(lambda a, b: a + b, [(F.col(c) == F.lit("")).cast("long") for c in df.columns])
-    return F.coalesce(F.sum(nulls), F.lit(0)).alias("null_cells"), F.coalesce(F.sum(F.coalesce(blanks, F.lit(0))), F.lit(0)).alias("blank_cells")
+    blanks = reduce(lambda a, b: a + b, [F.col(c).eqNullSafe(F.lit("")).cast("long") for c in df.columns])
+    return F.coalesce(F.sum(nulls), F.lit(0)).alias("null_cells"), F.coalesce(F.sum(blanks), F.lit(0)).alias("blank_cells")
 
 
 # Characters that force a CSV field into quotes.
