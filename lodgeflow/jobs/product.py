@@ -38,17 +38,20 @@ def release_checks(spark: SparkSession, pricing: DataFrame) -> DataFrame:
     return metrics.unionByName(rules)
 
 
+def release_pricing(spark: SparkSession, pricing: DataFrame, path: str) -> DataFrame:
+    """Run the ten release checks on a (materialised) pricing mart and export it
+    to ``path`` only when all pass; otherwise ``path`` is left as it was.
+    Returns ``row_count, failed_checks, published``."""
+    failed = int(release_checks(spark, pricing).agg(F.count_if(~F.col("passed")).alias("failed")).first()["failed"])
+    rows = pricing.count()
+    if failed == 0:
+        export_pricing(spark, pricing, path)
+    return spark.createDataFrame([(rows, failed, failed == 0)], "row_count bigint, failed_checks int, published boolean")
+
+
 def pricing_product_release(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the mart once, run the release checks on it and export the CSV only
-    when every check passes; an earlier export stays otherwise."""
+    """Build and store the mart once, then release it through the checks."""
     lake = Lakehouse(spark)
     with lake.refresh() as job:
         pricing = job.stage("gold", "neighbourhood_pricing", marts.neighbourhood_pricing(inputs.silver_listings(spark, folder)))
-    summary = release_checks(spark, pricing).agg(F.count_if(~F.col("passed")).alias("failed")).first()
-    failed = int(summary["failed"])
-    row_count = job.staged[0].rows
-    if failed == 0:
-        export_pricing(spark, pricing, export_path(lake))
-    return spark.createDataFrame(
-        [(row_count, failed, failed == 0)], "row_count bigint, failed_checks int, published boolean"
-    )
+    return release_pricing(spark, pricing, export_path(lake))
