@@ -60,12 +60,15 @@ LATEST_COLUMNS = [
 ]
 
 
-def latest_listings(listings_bronze: DataFrame) -> DataFrame:
-    """One row per listing id from its most recent scrape.
+# Recency of a listing record: scrape date, then scrape id text (NULL oldest).
+RECENCY = ["last_scraped", "scrape_id"]
+
+
+def listing_scrape_rows(listings_bronze: DataFrame) -> DataFrame:
+    """Silver listing rows (:data:`LATEST_COLUMNS`) with their scrape id.
 
-    Recency is ``(last_scraped, scrape_id)`` with NULL oldest; remaining ties keep
-    any one whole row. Output holds :data:`LATEST_COLUMNS` plus ``scrape_id``,
-    which merges need to order later records.
+    The scrape date is converted like any silver date; the scrape id stays text,
+    since it only orders records scraped on the same day.
     """
     kept = listings_bronze.where(STG_LISTINGS.keep(listings_bronze))
     typed = kept.select(
@@ -73,8 +76,13 @@ def latest_listings(listings_bronze: DataFrame) -> DataFrame:
         require_valid(parse_date(F.col("last_scraped")), "stg_listings.last_scraped").alias("last_scraped"),
         F.col("scrape_id"),
     )
-    rows = typed.select(*LATEST_COLUMNS, "scrape_id")
-    return latest_per_key(rows, "listing_id", [F.col("last_scraped"), F.col("scrape_id")])
+    return typed.select(*LATEST_COLUMNS, "scrape_id")
+
+
+def latest_listings(listings_bronze: DataFrame) -> DataFrame:
+    """One row per listing id from its most recent scrape; remaining ties keep
+    any one whole row. Keeps ``scrape_id`` for later merges."""
+    return latest_per_key(listing_scrape_rows(listings_bronze), "listing_id", [F.col(c) for c in RECENCY])
 
 
 def listings_latest(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,16 +10,14 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lodgeflow.operators.dedup import exact_distinct
 from lodgeflow.operators.maintenance import KeyedTable, read_parquet_if_present
 from lodgeflow.plans import pipeline
 from lodgeflow.plans.staging import STG_CALENDAR, STG_LISTINGS, STG_REVIEWS, SilverSpec
-from lodgeflow.jobs.silver import LATEST_COLUMNS
-from lodgeflow.functions.parsing import parse_date, require_valid
+from lodgeflow.jobs.silver import LATEST_COLUMNS, RECENCY, listing_scrape_rows
 from lodgeflow.sources.lakehouse import Lakehouse, Refresh
-from lodgeflow.sources.raw import LOG_TABLE, RAW_TABLES, read_table
+from lodgeflow.sources.raw import LOG_TABLE, RAW_COLUMNS, RAW_TABLES, read_table
 from lodgeflow.sources.topic_log import TABLE_OF_TOPIC, TOPIC_OF_TABLE, publish, read_log, replay_counts
 from lodgeflow.streaming.ingest import LogSource, drain_topics, progress_folder, start_file_sink, decoded_topic, await_all
 from lodgeflow.streaming.decode import first_message_keys
@@ -178,17 +176,6 @@ def stream_calendar_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     return _silver_stream(spark, folder_log(folder), STG_CALENDAR, "stream_stg_calendar")
 
 
-def latest_listing_rows(decoded: DataFrame) -> DataFrame:
-    """Silver listing columns plus scrape date and id, from decoded bronze rows."""
-    kept = decoded.where(STG_LISTINGS.keep(decoded))
-    typed = kept.select(
-        *[r.column(STG_LISTINGS.name) for r in STG_LISTINGS.rules],
-        require_valid(parse_date(F.col("last_scraped")), "stg_listings.last_scraped").alias("last_scraped"),
-        F.col("scrape_id"),
-    )
-    return typed.select(*LATEST_COLUMNS, "scrape_id")
-
-
 def upsert_listings_stream(spark: SparkSession, source: LogSource, table_path: str, progress: str):
     """Keep ``table_path`` holding the latest record per listing from the topic.
 
@@ -199,8 +186,8 @@ def upsert_listings_stream(spark: SparkSession, source: LogSource, table_path: s
     columns = first_message_keys(source.batch(spark), topic)
     if not columns:
         return None
-    table = KeyedTable(spark, table_path, "listing_id", ["last_scraped", "scrape_id"])
-    rows = latest_listing_rows(decoded_topic(spark, source, topic, columns))
+    table = KeyedTable(spark, table_path, "listing_id", RECENCY)
+    rows = listing_scrape_rows(decoded_topic(spark, source, topic, columns))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch)
@@ -225,11 +212,6 @@ def stream_listings_upsert(spark: SparkSession, folder: str) -> DataFrame:
     table = upsert_listings_stream(spark, source, path, progress)
     current = table.read() if table is not None else None
     if current is None:
-        return spark.createDataFrame([], latest_listing_rows(
-            spark.createDataFrame([], ", ".join(f"`{c}` string" for c in _listing_source_columns()))
-        ).schema).select(*LATEST_COLUMNS)
+        empty = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in RAW_COLUMNS["listings_raw"]))
+        return listing_scrape_rows(empty).select(*LATEST_COLUMNS)
     return current.select(*LATEST_COLUMNS)
-
-
-def _listing_source_columns() -> list[str]:
-    return [r.source for r in STG_LISTINGS.rules] + ["last_scraped", "scrape_id"]

@@ -5,13 +5,13 @@ from __future__ import annotations
 
 import json
 import uuid
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from lodgeflow.jobs import product, refresh, silver, streams
-from lodgeflow.jobs.streams import folder_log, latest_listing_rows
+from lodgeflow.jobs.silver import listing_scrape_rows as latest_listing_rows
+from lodgeflow.jobs.streams import folder_log
 from lodgeflow.sources.lakehouse import Lakehouse
 from lodgeflow.sources.raw import RAW_TABLES, read_table
 from lodgeflow.sources.topic_log import TOPIC_OF_TABLE, read_log

@@ -10,14 +10,14 @@ import uuid
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from lodgeflow.plans.staging import STG_REVIEWS
 from lodgeflow.sources.raw import RAW_COLUMNS
 from lodgeflow.sources.topic_log import LOG_SCHEMA, publish, read_log
 from lodgeflow.streaming.decode import decode_messages, first_message_keys
 from lodgeflow.streaming.ingest import LogSource, drain_topics
-from lodgeflow.jobs.streams import latest_listing_rows, upsert_listings_stream
+from lodgeflow.jobs.silver import listing_scrape_rows as latest_listing_rows
+from lodgeflow.jobs.streams import upsert_listings_stream
 
 REVIEW_KEYS = ["listing_id", "id", "date", "reviewer_id", "reviewer_name", "comments"]
 
