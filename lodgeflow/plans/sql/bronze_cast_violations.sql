@@ -1,0 +1,172 @@
+-- Bronze values that their silver conversion cannot parse, per table, column and value, in DuckDB.
+-- Integers: optional sign and digits within range; decimals: optional sign, digits and at most one
+-- point within the type's integer digits; dates: a real YYYY-MM-DD date.
+SELECT table_name, column_name, value, CAST(count(*) AS BIGINT) AS rows FROM (
+    SELECT 'listings_raw' AS table_name, 'id' AS column_name, "id" AS value, nullif("id", '') AS v
+    FROM bronze_listings WHERE id IS NOT NULL
+) WHERE v IS NOT NULL AND NOT (regexp_full_match(v, '^[+-]?[0-9]+$') AND try_cast(v AS BIGINT) IS NOT NULL) GROUP BY 1, 2, 3
+UNION ALL
+SELECT table_name, column_name, value, CAST(count(*) AS BIGINT) AS rows FROM (
+    SELECT 'listings_raw' AS table_name, 'host_id' AS column_name, "host_id" AS value, nullif("host_id", '') AS v
+    FROM bronze_listings WHERE id IS NOT NULL
+) WHERE v IS NOT NULL AND NOT (regexp_full_match(v, '^[+-]?[0-9]+$') AND try_cast(v AS BIGINT) IS NOT NULL) GROUP BY 1, 2, 3
+UNION ALL
+SELECT table_name, column_name, value, CAST(count(*) AS BIGINT) AS rows FROM (
+    SELECT 'listings_raw' AS table_name, 'host_since' AS column_name, "host_since" AS value, nullif("host_since", '') AS v
+    FROM bronze_listings WHERE id IS NOT NULL
+) WHERE v IS NOT NULL AND NOT (regexp_full_match(v, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AND try_cast(v AS DATE) IS NOT NULL) GROUP BY 1, 2, 3
+UNION ALL
+SELECT table_name, column_name, value, CAST(count(*) AS BIGINT) AS rows FROM (
+    SELECT 'listings_raw' AS table_name, 'host_response_rate' AS column_name, "host_response_rate" AS value, nullif(replace(nullif("host_response_rate", 'N/A'), '%', ''), '') AS v
+    FROM bronze_listings WHERE id IS NOT NULL
+) WHERE v IS NOT NULL AND NOT (regexp_full_match(v, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') AND try_cast(v AS DECIMAL(9,4)) IS NOT NULL) GROUP BY 1, 2, 3
+UNION ALL
+SELECT table_name, column_name, value, CAST(count(*) AS BIGINT) AS rows FROM (
+    SELECT 'listings_raw' AS table_name, 'host_acceptance_rate' AS column_name, "host_acceptance_rate" AS value, nullif(replace(nullif("host_acceptance_rate", 'N/A'), '%', ''), '') AS v
+    FROM bronze_listings WHERE id IS NOT NULL
+) WHERE v IS NOT NULL AND NOT (regexp_full_match(v, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') AND try_cast(v AS DECIMAL(9,4)) IS NOT NULL) GROUP BY 1, 2, 3
+UNION ALL
+SELECT table_name, column_name, value, CAST(count(*) AS BIGINT) AS rows FROM (
+    SELECT 'listings_raw' AS table_name, 'latitude' AS column_name, "latitude" AS value, nullif("latitude", '') AS v
+    FROM bronze_listings WHERE id IS NOT NULL
+) WHERE v IS NOT NULL AND NOT (regexp_full_match(v, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') AND try_cast(v AS DECIMAL(21,18)) IS NOT NULL) GROUP BY 1, 2, 3
+UNION ALL
+SELECT table_name, column_name, value, CAST(count(*) AS BIGINT) AS rows FROM (
+    SELECT 'listings_raw' AS table_name, 'longitude' AS column_name, "longitude" AS value, nullif("longitude", '') AS v
+    FROM bronze_listings WHERE id IS NOT NULL
+) WHERE v IS NOT NULL AND NOT (regexp_full_match(v, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') AND try_cast(v AS DECIMAL(21,18)) IS NOT NULL) GROUP BY 1, 2, 3
+UNION ALL
+SELECT table_name, column_name, value, CAST(count(*) AS BIGINT) AS rows FROM (
+    SELECT 'listings_raw' AS table_name, 'accommodates' AS column_name, "accommodates" AS value, nullif("accommodates", '') AS v
+    FROM bronze_listings WHERE id IS NOT NULL
+) WHERE v IS NOT NULL AND NOT (regexp_full_match(v, '^[+-]?[0-9]+$') AND try_cast(v AS INTEGER) IS NOT NULL) GROUP BY 1, 2, 3
+UNION ALL
+SELECT table_name, column_name, value, CAST(count(*) AS BIGINT) AS rows FROM (
+    SELECT 'listings_raw' AS table_name, 'bedrooms' AS column_name, "bedrooms" AS value, nullif("bedrooms", '') AS v
+    FROM bronze_listings WHERE id IS NOT NULL
+) WHERE v IS NOT NULL AND NOT (regexp_full_match(v, '^[+-]?[0-9]+$') AND try_cast(v AS INTEGER) IS NOT NULL) GROUP BY 1, 2, 3
+UNION ALL
+SELECT table_name, column_name, value, CAST(count(*) AS BIGINT) AS rows FROM (
+    SELECT 'listings_raw' AS table_name, 'beds' AS column_name, "beds" AS value, nullif("beds", '') AS v
+    FROM bronze_listings WHERE id IS NOT NULL
+) WHERE v IS NOT NULL AND NOT (regexp_full_match(v, '^[+-]?[0-9]+$') AND try_cast(v AS INTEGER) IS NOT NULL) GROUP BY 1, 2, 3
+UNION ALL
+SELECT table_name, column_name, value, CAST(count(*) AS BIGINT) AS rows FROM (
+    SELECT 'listings_raw' AS table_name, 'price' AS column_name, "price" AS value, nullif(replace(replace("price", '$', ''), ',', ''), '') AS v
+    FROM bronze_listings WHERE id IS NOT NULL
+) WHERE v IS NOT NULL AND NOT (regexp_full_match(v, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') AND try_cast(v AS DECIMAL(18,2)) IS NOT NULL) GROUP BY 1, 2, 3
+UNION ALL
+SELECT table_name, column_name, value, CAST(count(*) AS BIGINT) AS rows FROM (
+    SELECT 'listings_raw' AS table_name, 'minimum_nights' AS column_name, "minimum_nights" AS value, nullif("minimum_nights", '') AS v
+    FROM bronze_listings WHERE id IS NOT NULL
+) WHERE v IS NOT NULL AND NOT (regexp_full_match(v, '^[+-]?[0-9]+$') AND try_cast(v AS INTEGER) IS NOT NULL) GROUP BY 1, 2, 3
+UNION ALL
+SELECT table_name, column_name, value, CAST(count(*) AS BIGINT) AS rows FROM (
+    SELECT 'listings_raw' AS table_name, 'maximum_nights' AS column_name, "maximum_nights" AS value, nullif("maximum_nights", '') AS v
+    FROM bronze_listings WHERE id IS NOT NULL
+) WHERE v IS NOT NULL AND NOT (regexp_full_match(v, '^[+-]?[0-9]+$') AND try_cast(v AS INTEGER) IS NOT NULL) GROUP BY 1, 2, 3
+UNION ALL
+SELECT table_name, column_name, value, CAST(count(*) AS BIGINT) AS rows FROM (
+    SELECT 'listings_raw' AS table_name, 'number_of_reviews' AS column_name, "number_of_reviews" AS value, nullif("number_of_reviews", '') AS v
+    FROM bronze_listings WHERE id IS NOT NULL
+) WHERE v IS NOT NULL AND NOT (regexp_full_match(v, '^[+-]?[0-9]+$') AND try_cast(v AS INTEGER) IS NOT NULL) GROUP BY 1, 2, 3
+UNION ALL
+SELECT table_name, column_name, value, CAST(count(*) AS BIGINT) AS rows FROM (
+    SELECT 'listings_raw' AS table_name, 'first_review' AS column_name, "first_review" AS value, nullif("first_review", '') AS v
+    FROM bronze_listings WHERE id IS NOT NULL
+) WHERE v IS NOT NULL AND NOT (regexp_full_match(v, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AND try_cast(v AS DATE) IS NOT NULL) GROUP BY 1, 2, 3
+UNION ALL
+SELECT table_name, column_name, value, CAST(count(*) AS BIGINT) AS rows FROM (
+    SELECT 'listings_raw' AS table_name, 'last_review' AS column_name, "last_review" AS value, nullif("last_review", '') AS v
+    FROM bronze_listings WHERE id IS NOT NULL
+) WHERE v IS NOT NULL AND NOT (regexp_full_match(v, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AND try_cast(v AS DATE) IS NOT NULL) GROUP BY 1, 2, 3
+UNION ALL
+SELECT table_name, column_name, value, CAST(count(*) AS BIGINT) AS rows FROM (
+    SELECT 'listings_raw' AS table_name, 'review_scores_rating' AS column_name, "review_scores_rating" AS value, nullif("review_scores_rating", '') AS v
+    FROM bronze_listings WHERE id IS NOT NULL
+) WHERE v IS NOT NULL AND NOT (regexp_full_match(v, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') AND try_cast(v AS DECIMAL(9,4)) IS NOT NULL) GROUP BY 1, 2, 3
+UNION ALL
+SELECT table_name, column_name, value, CAST(count(*) AS BIGINT) AS rows FROM (
+    SELECT 'listings_raw' AS table_name, 'review_scores_accuracy' AS column_name, "review_scores_accuracy" AS value, nullif("review_scores_accuracy", '') AS v
+    FROM bronze_listings WHERE id IS NOT NULL
+) WHERE v IS NOT NULL AND NOT (regexp_full_match(v, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') AND try_cast(v AS DECIMAL(9,4)) IS NOT NULL) GROUP BY 1, 2, 3
+UNION ALL
+SELECT table_name, column_name, value, CAST(count(*) AS BIGINT) AS rows FROM (
+    SELECT 'listings_raw' AS table_name, 'review_scores_cleanliness' AS column_name, "review_scores_cleanliness" AS value, nullif("review_scores_cleanliness", '') AS v
+    FROM bronze_listings WHERE id IS NOT NULL
+) WHERE v IS NOT NULL AND NOT (regexp_full_match(v, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') AND try_cast(v AS DECIMAL(9,4)) IS NOT NULL) GROUP BY 1, 2, 3
+UNION ALL
+SELECT table_name, column_name, value, CAST(count(*) AS BIGINT) AS rows FROM (
+    SELECT 'listings_raw' AS table_name, 'review_scores_checkin' AS column_name, "review_scores_checkin" AS value, nullif("review_scores_checkin", '') AS v
+    FROM bronze_listings WHERE id IS NOT NULL
+) WHERE v IS NOT NULL AND NOT (regexp_full_match(v, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') AND try_cast(v AS DECIMAL(9,4)) IS NOT NULL) GROUP BY 1, 2, 3
+UNION ALL
+SELECT table_name, column_name, value, CAST(count(*) AS BIGINT) AS rows FROM (
+    SELECT 'listings_raw' AS table_name, 'review_scores_communication' AS column_name, "review_scores_communication" AS value, nullif("review_scores_communication", '') AS v
+    FROM bronze_listings WHERE id IS NOT NULL
+) WHERE v IS NOT NULL AND NOT (regexp_full_match(v, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') AND try_cast(v AS DECIMAL(9,4)) IS NOT NULL) GROUP BY 1, 2, 3
+UNION ALL
+SELECT table_name, column_name, value, CAST(count(*) AS BIGINT) AS rows FROM (
+    SELECT 'listings_raw' AS table_name, 'review_scores_location' AS column_name, "review_scores_location" AS value, nullif("review_scores_location", '') AS v
+    FROM bronze_listings WHERE id IS NOT NULL
+) WHERE v IS NOT NULL AND NOT (regexp_full_match(v, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') AND try_cast(v AS DECIMAL(9,4)) IS NOT NULL) GROUP BY 1, 2, 3
+UNION ALL
+SELECT table_name, column_name, value, CAST(count(*) AS BIGINT) AS rows FROM (
+    SELECT 'listings_raw' AS table_name, 'review_scores_value' AS column_name, "review_scores_value" AS value, nullif("review_scores_value", '') AS v
+    FROM bronze_listings WHERE id IS NOT NULL
+) WHERE v IS NOT NULL AND NOT (regexp_full_match(v, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') AND try_cast(v AS DECIMAL(9,4)) IS NOT NULL) GROUP BY 1, 2, 3
+UNION ALL
+SELECT table_name, column_name, value, CAST(count(*) AS BIGINT) AS rows FROM (
+    SELECT 'listings_raw' AS table_name, 'reviews_per_month' AS column_name, "reviews_per_month" AS value, nullif("reviews_per_month", '') AS v
+    FROM bronze_listings WHERE id IS NOT NULL
+) WHERE v IS NOT NULL AND NOT (regexp_full_match(v, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') AND try_cast(v AS DECIMAL(9,4)) IS NOT NULL) GROUP BY 1, 2, 3
+UNION ALL
+SELECT table_name, column_name, value, CAST(count(*) AS BIGINT) AS rows FROM (
+    SELECT 'reviews_raw' AS table_name, 'listing_id' AS column_name, "listing_id" AS value, nullif("listing_id", '') AS v
+    FROM bronze_reviews WHERE listing_id IS NOT NULL AND id IS NOT NULL AND date IS NOT NULL
+) WHERE v IS NOT NULL AND NOT (regexp_full_match(v, '^[+-]?[0-9]+$') AND try_cast(v AS BIGINT) IS NOT NULL) GROUP BY 1, 2, 3
+UNION ALL
+SELECT table_name, column_name, value, CAST(count(*) AS BIGINT) AS rows FROM (
+    SELECT 'reviews_raw' AS table_name, 'id' AS column_name, "id" AS value, nullif("id", '') AS v
+    FROM bronze_reviews WHERE listing_id IS NOT NULL AND id IS NOT NULL AND date IS NOT NULL
+) WHERE v IS NOT NULL AND NOT (regexp_full_match(v, '^[+-]?[0-9]+$') AND try_cast(v AS BIGINT) IS NOT NULL) GROUP BY 1, 2, 3
+UNION ALL
+SELECT table_name, column_name, value, CAST(count(*) AS BIGINT) AS rows FROM (
+    SELECT 'reviews_raw' AS table_name, 'date' AS column_name, "date" AS value, nullif("date", '') AS v
+    FROM bronze_reviews WHERE listing_id IS NOT NULL AND id IS NOT NULL AND date IS NOT NULL
+) WHERE v IS NOT NULL AND NOT (regexp_full_match(v, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AND try_cast(v AS DATE) IS NOT NULL) GROUP BY 1, 2, 3
+UNION ALL
+SELECT table_name, column_name, value, CAST(count(*) AS BIGINT) AS rows FROM (
+    SELECT 'reviews_raw' AS table_name, 'reviewer_id' AS column_name, "reviewer_id" AS value, nullif("reviewer_id", '') AS v
+    FROM bronze_reviews WHERE listing_id IS NOT NULL AND id IS NOT NULL AND date IS NOT NULL
+) WHERE v IS NOT NULL AND NOT (regexp_full_match(v, '^[+-]?[0-9]+$') AND try_cast(v AS BIGINT) IS NOT NULL) GROUP BY 1, 2, 3
+UNION ALL
+SELECT table_name, column_name, value, CAST(count(*) AS BIGINT) AS rows FROM (
+    SELECT 'calendar_raw' AS table_name, 'listing_id' AS column_name, "listing_id" AS value, nullif("listing_id", '') AS v
+    FROM bronze_calendar WHERE listing_id IS NOT NULL AND date IS NOT NULL
+) WHERE v IS NOT NULL AND NOT (regexp_full_match(v, '^[+-]?[0-9]+$') AND try_cast(v AS BIGINT) IS NOT NULL) GROUP BY 1, 2, 3
+UNION ALL
+SELECT table_name, column_name, value, CAST(count(*) AS BIGINT) AS rows FROM (
+    SELECT 'calendar_raw' AS table_name, 'date' AS column_name, "date" AS value, nullif("date", '') AS v
+    FROM bronze_calendar WHERE listing_id IS NOT NULL AND date IS NOT NULL
+) WHERE v IS NOT NULL AND NOT (regexp_full_match(v, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AND try_cast(v AS DATE) IS NOT NULL) GROUP BY 1, 2, 3
+UNION ALL
+SELECT table_name, column_name, value, CAST(count(*) AS BIGINT) AS rows FROM (
+    SELECT 'calendar_raw' AS table_name, 'price' AS column_name, "price" AS value, nullif(replace(replace("price", '$', ''), ',', ''), '') AS v
+    FROM bronze_calendar WHERE listing_id IS NOT NULL AND date IS NOT NULL
+) WHERE v IS NOT NULL AND NOT (regexp_full_match(v, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') AND try_cast(v AS DECIMAL(18,2)) IS NOT NULL) GROUP BY 1, 2, 3
+UNION ALL
+SELECT table_name, column_name, value, CAST(count(*) AS BIGINT) AS rows FROM (
+    SELECT 'calendar_raw' AS table_name, 'adjusted_price' AS column_name, "adjusted_price" AS value, nullif(replace(replace("adjusted_price", '$', ''), ',', ''), '') AS v
+    FROM bronze_calendar WHERE listing_id IS NOT NULL AND date IS NOT NULL
+) WHERE v IS NOT NULL AND NOT (regexp_full_match(v, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') AND try_cast(v AS DECIMAL(18,2)) IS NOT NULL) GROUP BY 1, 2, 3
+UNION ALL
+SELECT table_name, column_name, value, CAST(count(*) AS BIGINT) AS rows FROM (
+    SELECT 'calendar_raw' AS table_name, 'minimum_nights' AS column_name, "minimum_nights" AS value, nullif("minimum_nights", '') AS v
+    FROM bronze_calendar WHERE listing_id IS NOT NULL AND date IS NOT NULL
+) WHERE v IS NOT NULL AND NOT (regexp_full_match(v, '^[+-]?[0-9]+$') AND try_cast(v AS INTEGER) IS NOT NULL) GROUP BY 1, 2, 3
+UNION ALL
+SELECT table_name, column_name, value, CAST(count(*) AS BIGINT) AS rows FROM (
+    SELECT 'calendar_raw' AS table_name, 'maximum_nights' AS column_name, "maximum_nights" AS value, nullif("maximum_nights", '') AS v
+    FROM bronze_calendar WHERE listing_id IS NOT NULL AND date IS NOT NULL
+) WHERE v IS NOT NULL AND NOT (regexp_full_match(v, '^[+-]?[0-9]+$') AND try_cast(v AS INTEGER) IS NOT NULL) GROUP BY 1, 2, 3
