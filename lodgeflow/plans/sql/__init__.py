@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns.
+"""SQL specifications (DuckDB dialect) stating what each query returns.
 
 Every ``<name>.sql`` file is a SELECT over the raw tables registered as views
 under their own names (``listings_raw``, ``reviews_raw``, ``calendar_raw``,
@@ -61,7 +61,7 @@ def _strip(sql: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of all reference statements."""
+    """Names of all specification statements."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
 
 

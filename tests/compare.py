@@ -1,4 +1,4 @@
-"""Result comparison between Spark DataFrames and DuckDB reference statements."""
+"""Result comparison between Spark DataFrames and DuckDB specification statements."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-from lodgeflow.plans import sql as reference_sql
+from lodgeflow.plans import sql as specs
 
 VIEWS = ["listings_raw", "reviews_raw", "calendar_raw", "topic_messages"]
 
@@ -18,7 +18,7 @@ def duckdb_rows(folder: str, name: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for v in VIEWS:
         con.execute(f"CREATE VIEW {v} AS SELECT * FROM read_parquet('{folder}/{v}.parquet')")
-    cur = con.execute(reference_sql.compose(name))
+    cur = con.execute(specs.compose(name))
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
 
@@ -50,7 +50,7 @@ def normalized(rows) -> list[tuple]:
 
 
 def assert_same_rows(spark_df, folder: str, name: str, ordered: bool = False) -> int:
-    """Spark rows equal the reference rows as a multiset (or a sequence)."""
+    """Spark rows equal the specified rows as a multiset (or a sequence)."""
     cols, expected = duckdb_rows(folder, name)
     assert spark_df.columns == cols, (spark_df.columns, cols)
     got = normalized(tuple(r) for r in spark_df.collect())

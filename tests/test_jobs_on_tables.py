@@ -1,4 +1,4 @@
-"""Registered jobs without a reference statement, checked on the given tables
+"""Registered jobs without a specification statement, checked on the given tables
 by exact round trips or brute force."""
 
 from __future__ import annotations

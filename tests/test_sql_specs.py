@@ -1,4 +1,4 @@
-"""Each job against its DuckDB reference statement, on the regular and the odd data."""
+"""Each job against its DuckDB specification statement, on the regular and the odd data."""
 
 from __future__ import annotations
 
@@ -58,10 +58,10 @@ ORDERED = {
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference(spark, small_dir, name):
+def test_matches_specification(spark, small_dir, name):
     assert_same_rows(JOBS[name](spark, small_dir), small_dir, name, ordered=name in ORDERED)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_on_odd_rows(spark, odd_dir, name):
+def test_matches_specification_on_odd_rows(spark, odd_dir, name):
     assert_same_rows(JOBS[name](spark, odd_dir), odd_dir, name, ordered=name in ORDERED)
