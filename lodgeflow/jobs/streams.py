@@ -18,20 +18,21 @@ from lodgeflow.plans.staging import STG_CALENDAR, STG_LISTINGS, STG_REVIEWS, Sil
 from lodgeflow.jobs.silver import LATEST_COLUMNS, RECENCY, listing_scrape_rows
 from lodgeflow.sources.lakehouse import Lakehouse, Refresh
 from lodgeflow.sources.raw import LOG_TABLE, RAW_COLUMNS, RAW_TABLES, read_table
-from lodgeflow.sources.topic_log import TABLE_OF_TOPIC, TOPIC_OF_TABLE, publish, read_log, replay_counts
+from lodgeflow.sources.topic_log import TABLE_OF_TOPIC, TOPIC_OF_TABLE, publish, replay_counts
 from lodgeflow.streaming.ingest import LogSource, drain_topics, progress_folder, start_file_sink, decoded_topic, await_all
 from lodgeflow.streaming.decode import first_message_keys
 
 
 def folder_log(folder: str) -> LogSource:
-    """The log table kept in a folder of raw tables."""
-    return LogSource(folder, f"{LOG_TABLE}.parquet")
+    """The log table kept in a folder of raw tables, whether it is stored as one
+    Parquet file or as a folder of part files (the glob matches either)."""
+    return LogSource(f"{folder.rstrip('/')}/{LOG_TABLE}.parquet*")
 
 
 def topic_replay_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Messages, offset range and timestamp range per topic partition; reads the
     whole log and saves no progress."""
-    return replay_counts(read_log(spark, folder, f"{LOG_TABLE}.parquet"))
+    return replay_counts(folder_log(folder).batch(spark))
 
 
 def topic_publish(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """The topic log: published JSON messages stored as Parquet.
 
+Paths may be folders or glob patterns; a pattern matching a folder reads every
+file below it.
+
 A log holds one row per message with the columns of :data:`LOG_SCHEMA`;
 ``(topic, partition, offset)`` identifies a message and offsets rise with
 publication order inside a partition, possibly with gaps. A log is a folder of

@@ -98,3 +98,14 @@ def test_cast_violations_on_given_tables(spark, odd_dir):
     assert report.columns == ["table_name", "column_name", "value", "rows"]
     for r in report.collect():
         assert r["rows"] > 0 and r["value"] is not None
+
+
+def test_log_stored_as_a_folder_of_parts(spark, small_dir, scratch):
+    # The same log written the way Spark writes tables: a folder of part files.
+    folder = f"{scratch}/parts-{uuid.uuid4().hex[:6]}"
+    read_table(spark, small_dir, "topic_messages").repartition(4).write.parquet(f"{folder}/topic_messages.parquet")
+    expected = {r["topic"]: r["n"] for r in read_table(spark, small_dir, "topic_messages").groupBy("topic").agg(F.count("*").alias("n")).collect()}
+    got = {r["topic"]: r["row_count"] for r in streams.stream_to_bronze(spark, folder).collect()}
+    assert got == expected
+    replay = streams.topic_replay_counts(spark, folder).agg(F.sum("messages")).first()[0]
+    assert replay == sum(expected.values())
