@@ -10,6 +10,7 @@ tests run these statements in DuckDB and compare them with the Spark jobs.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 from lodgeflow.sources.raw import RAW_COLUMNS
@@ -66,15 +67,30 @@ def available() -> list[str]:
 
 
 def compose(name: str) -> str:
-    """A self-contained statement for ``name`` over the raw-table views."""
+    """A self-contained statement for ``name`` over the raw-table views.
+
+    Only the layers the statement needs, directly or through other layers, are
+    prefixed, so it reads no raw table beyond its own inputs.
+    """
     text = load(name)
     body = _strip(text)
     make = BRONZE_SOURCES[bronze_source(text)]
-    ctes = [f"{cte} AS ({make(table)})" for table, cte in BRONZE_NAMES.items()]
+    available_ctes = {cte: make(table) for table, cte in BRONZE_NAMES.items()}
     for layer in LAYER_FILES:
         if layer == name:
             break
-        ctes.append(f"{layer} AS ({_strip(load(layer))})")
+        available_ctes[layer] = _strip(load(layer))
+    needed: set[str] = set()
+    frontier = [body]
+    while frontier:
+        sql = frontier.pop()
+        for cte, definition in available_ctes.items():
+            if cte not in needed and re.search(rf"\b{cte}\b", sql):
+                needed.add(cte)
+                frontier.append(definition)
+    ctes = [f"{cte} AS ({definition})" for cte, definition in available_ctes.items() if cte in needed]
+    if not ctes:
+        return body
     if body[:5].upper() == "WITH ":
         return "WITH " + ",\n".join(ctes) + ",\n" + body[5:]
     return "WITH " + ",\n".join(ctes) + "\n" + body
