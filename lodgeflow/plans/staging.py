@@ -66,13 +66,12 @@ class Conversion:
         raise TypeError(f"no parser for {self.data_type}")
 
     def column(self, table: str) -> Column:
+        """The silver column; a ``parse`` column fails the task on bad text."""
         c = F.col(self.source)
-        if self.kind == "text":
-            out = self.prepare(c)
-        elif self.kind == "flag":
-            out = self.prepare(c)
-        else:
+        if self.kind == "parse":
             out = require_valid(self.parsed(c), f"{table}.{self.source}")
+        else:
+            out = self.prepare(c)
         return out.alias(self.target)
 
 
