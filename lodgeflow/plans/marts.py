@@ -17,7 +17,7 @@ means are carried as integer sums and rounded once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -88,24 +88,60 @@ def exact_median(c: Column) -> Column:
     return F.round(F.percentile(c, F.lit(0.5)).cast(DecimalType(28, 6)), 2).cast(MEASURE)
 
 
-def neighbourhood_pricing(listings: DataFrame) -> DataFrame:
+def median_by_counts(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Exact interpolated median of ``value`` per group, with spill-safe memory.
+
+    Rows are first counted per (group, value), which spreads even a group that
+    holds a large share of all rows over many tasks. A window over each group's
+    distinct values, in value order, gives cumulative counts; the one or two
+    values covering the middle ranks are averaged in decimal arithmetic and
+    rounded half away from zero. Window buffers spill to disk, so memory does
+    not grow with the number of distinct values. Columns: ``keys, median``.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    group = Window.partitionBy(*keys)
+    running = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.select(
+        *keys, value, "_c", F.sum("_c").over(running).alias("_cum"), F.sum("_c").over(group).alias("_n")
+    )
+    low = F.floor((F.col("_n") + 1) / 2)
+    high = F.ceil((F.col("_n") + 1) / 2)
+    middle = ranked.where((F.col("_cum") - F.col("_c") < high) & (F.col("_cum") >= low))
+    pair = middle.groupBy(*keys).agg(F.min(value).alias("_a"), F.max(value).alias("_b"))
+    midpoint = ((F.col("_a") + F.col("_b")) / F.lit(2)).cast(DecimalType(28, 6))
+    return pair.select(*keys, F.round(midpoint, 2).cast(MEASURE).alias("median"))
+
+
+def neighbourhood_pricing(listings: DataFrame, median: str = "percentile") -> DataFrame:
     """Listing count, mean and median price, mean rating and review rate for each
     neighbourhood, district and room type, over listings with a positive price.
 
     One aggregation; every measure is partially aggregated before the shuffle.
-    The exact median keeps a value-to-count map per group, so its memory grows
-    with the number of distinct prices in a group, not with its rows.
+    The default exact median keeps a value-to-count map per group, so its
+    memory grows with the number of distinct prices in a group, not with its
+    rows. ``median="counts"`` computes the same exact median with
+    :func:`median_by_counts`, whose memory stays bounded for groups with very
+    many distinct prices, at the cost of a second shuffle and a join on the
+    group keys.
     """
     priced = filter_positive(listings, "price")
-    agg = priced.groupBy(*PRICING_KEYS).agg(
+    measures = [
         F.count(F.lit(1)).alias("listing_count"),
         F.sum(unscaled(F.col("price"), MONEY_SCALE)).alias("_price_units"),
-        exact_median(F.col("price")).alias("median_price"),
         F.sum(unscaled(F.col("review_scores_rating"), SCORE_SCALE)).alias("_rating_units"),
         F.count("review_scores_rating").alias("_rating_n"),
         F.sum(unscaled(F.col("reviews_per_month"), SCORE_SCALE)).alias("_rpm_units"),
         F.count("reviews_per_month").alias("_rpm_n"),
-    )
+    ]
+    if median == "percentile":
+        agg = priced.groupBy(*PRICING_KEYS).agg(*measures, exact_median(F.col("price")).alias("median_price"))
+    elif median == "counts":
+        base = priced.groupBy(*PRICING_KEYS).agg(*measures).alias("m")
+        med = median_by_counts(priced, PRICING_KEYS, "price").alias("q")
+        on = [F.col(f"m.{k}").eqNullSafe(F.col(f"q.{k}")) for k in PRICING_KEYS]
+        agg = base.join(med, on[0] & on[1] & on[2], "left").select("m.*", F.col("q.median").alias("median_price"))
+    else:
+        raise ValueError(f"unknown median method {median!r}")
     return agg.select(
         *PRICING_KEYS,
         "listing_count",

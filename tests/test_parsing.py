@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -105,3 +106,23 @@ def test_median_of_half_cent_midpoints(spark):
     df = spark.createDataFrame(rows, "g int, price decimal(18,2)")
     got = df.groupBy("g").agg(marts.exact_median(F.col("price")).alias("m")).collect()
     assert all(r["m"] == Decimal(r["g"] + 1) / 100 for r in got)
+
+
+def test_counted_median_matches_percentile(spark, odd_dir):
+    from lodgeflow.jobs import inputs
+
+    listings = inputs.silver_listings(spark, odd_dir)
+    a = Counter(tuple(r) for r in marts.neighbourhood_pricing(listings).collect())
+    b = Counter(tuple(r) for r in marts.neighbourhood_pricing(listings, median="counts").collect())
+    assert a == b and sum(a.values()) > 0
+
+
+def test_counted_median_of_half_cent_midpoints(spark):
+    rows = []
+    for i in range(1, 4001, 7):
+        rows += [(i, Decimal(i) / 100), (i, Decimal(i + 1) / 100), (i, None)]
+    rows += [(-1, Decimal("5.00"))] * 3 + [(-1, Decimal("1.00"))]
+    df = spark.createDataFrame(rows, "g int, price decimal(18,2)")
+    got = {r["g"]: r["median"] for r in marts.median_by_counts(df, ["g"], "price").collect()}
+    assert got.pop(-1) == Decimal("5.00")
+    assert all(m == Decimal(g + 1) / 100 for g, m in got.items())
