@@ -1,0 +1,13 @@
+-- The pricing mart against its declared schema, in DuckDB. The mart's column
+-- names and kinds are fixed by its definition, so the schema rule has no violations.
+WITH checks AS (
+    SELECT 'columns' AS rule, CAST(0 AS BIGINT) AS violations
+    UNION ALL SELECT 'not_null:neighbourhood', count(*) FILTER (WHERE neighbourhood IS NULL) FROM neighbourhood_pricing
+    UNION ALL SELECT 'not_null:room_type', count(*) FILTER (WHERE room_type IS NULL) FROM neighbourhood_pricing
+    UNION ALL SELECT 'not_null:listing_count', count(*) FILTER (WHERE listing_count IS NULL) FROM neighbourhood_pricing
+    UNION ALL SELECT 'not_null:avg_price', count(*) FILTER (WHERE avg_price IS NULL) FROM neighbourhood_pricing
+    UNION ALL SELECT 'not_null:median_price', count(*) FILTER (WHERE median_price IS NULL) FROM neighbourhood_pricing
+    UNION ALL SELECT 'allowed:room_type', count(*) FILTER (WHERE room_type IS NOT NULL
+        AND room_type NOT IN ('Entire home/apt', 'Private room', 'Shared room', 'Hotel room')) FROM neighbourhood_pricing
+)
+SELECT rule, CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM checks

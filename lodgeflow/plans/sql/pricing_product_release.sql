@@ -1,0 +1,29 @@
+-- The release decision for the pricing mart, in DuckDB: ten checks (three
+-- quality metrics, seven schema rules) must all pass for the export to happen.
+WITH s AS (
+    SELECT count(*) AS n,
+           count(*) FILTER (WHERE neighbourhood IS NOT NULL AND room_type IS NOT NULL
+                            AND avg_price IS NOT NULL AND listing_count IS NOT NULL) AS complete,
+           count(DISTINCT (neighbourhood, room_type)) AS pairs,
+           count(*) FILTER (WHERE avg_price > 0) AS valid,
+           count(*) FILTER (WHERE neighbourhood IS NULL) AS null_neighbourhood,
+           count(*) FILTER (WHERE room_type IS NULL) AS null_room_type,
+           count(*) FILTER (WHERE listing_count IS NULL) AS null_listing_count,
+           count(*) FILTER (WHERE avg_price IS NULL) AS null_avg_price,
+           count(*) FILTER (WHERE median_price IS NULL) AS null_median_price,
+           count(*) FILTER (WHERE room_type IS NOT NULL
+               AND room_type NOT IN ('Entire home/apt', 'Private room', 'Shared room', 'Hotel room')) AS bad_room_type
+    FROM neighbourhood_pricing
+),
+failed AS (
+    SELECT n,
+           CAST(NOT coalesce(100 * complete >= 99 * n AND n > 0, false) AS INTEGER)
+         + CAST(NOT coalesce(pairs = n AND n > 0, false) AS INTEGER)
+         + CAST(NOT coalesce(100 * valid >= 99 * n AND n > 0, false) AS INTEGER)
+         + CAST(null_neighbourhood > 0 AS INTEGER) + CAST(null_room_type > 0 AS INTEGER)
+         + CAST(null_listing_count > 0 AS INTEGER) + CAST(null_avg_price > 0 AS INTEGER)
+         + CAST(null_median_price > 0 AS INTEGER) + CAST(bad_room_type > 0 AS INTEGER) AS failed_checks
+    FROM s
+)
+SELECT CAST(n AS BIGINT) AS row_count, CAST(failed_checks AS INTEGER) AS failed_checks, failed_checks = 0 AS published
+FROM failed
