@@ -79,3 +79,9 @@ def review_activity_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def host_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """The ten largest hosts by listings and their share of the market."""
     return insights.host_concentration(inputs.silver_listings(spark, folder), inputs.silver_reviews(spark, folder)).orderBy("rank")
+
+
+def neighbourhood_price_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings per neighbourhood, district and price band, with band shares."""
+    bands = insights.neighbourhood_price_bands(inputs.silver_listings(spark, folder))
+    return bands.orderBy(*[F.col(c).asc_nulls_last() for c in ["neighbourhood_group", "neighbourhood"]], F.col("min_price"))

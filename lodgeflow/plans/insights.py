@@ -2,12 +2,13 @@
 
 * review activity: how much guests review each neighbourhood, month by month
   (the demand-side companion of monthly availability);
-* host concentration: how much of the market the largest hosts hold.
+* host concentration: how much of the market the largest hosts hold;
+* price bands: how listing prices spread within each neighbourhood.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.arithmetic import percent_half_up
@@ -69,3 +70,34 @@ def host_concentration(listings: DataFrame, reviews: DataFrame, k: int = 10) ->
         percent_half_up(F.col("review_rows"), F.lit(all_reviews)).alias("review_share_pct"),
         percent_half_up(running, F.lit(all_listings)).alias("cumulative_listing_share_pct"),
     )
+
+
+# Lower edges of the nightly-price bands, in dollars; the last band is open.
+PRICE_BAND_EDGES = [0, 50, 100, 200, 500, 1000]
+
+
+def price_band(price: Column, edges: list[int] = PRICE_BAND_EDGES) -> Column:
+    """Label of the band holding a positive price, such as ``100-200`` or ``1000+``."""
+    label = F.lit(f"{edges[-1]}+")
+    for low, high in reversed(list(zip(edges, edges[1:]))):
+        label = F.when(price < F.lit(high), F.lit(f"{low}-{high}")).otherwise(label)
+    return label
+
+
+def neighbourhood_price_bands(listings: DataFrame) -> DataFrame:
+    """Listing rows per neighbourhood, district and price band, over positive
+    prices, with each band's share of the neighbourhood's priced listings.
+
+    One aggregation by (place, band) and a window over each place's few band
+    rows for the share; no place's listings are gathered in one task.
+    """
+    priced = listings.where(F.col("price") > 0)
+    keys = ["neighbourhood", "neighbourhood_group"]
+    counts = priced.groupBy(*keys, price_band(F.col("price")).alias("price_band")).agg(
+        F.count(F.lit(1)).alias("listings"), F.min("price").alias("min_price"), F.max("price").alias("max_price")
+    )
+    total = F.sum("listings").over(Window.partitionBy(*keys))
+    return counts.select(
+        *keys, "price_band", "listings", "min_price", "max_price",
+        percent_half_up(F.col("listings"), total).alias("share_pct"),
+    )

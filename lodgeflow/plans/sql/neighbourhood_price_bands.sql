@@ -1,0 +1,19 @@
+-- Listings per neighbourhood, district and nightly-price band, with each band's
+-- share of the place's priced listings, in DuckDB. Band edges: 0, 50, 100, 200, 500, 1000 dollars.
+WITH banded AS (
+    SELECT neighbourhood, neighbourhood_group, price,
+           CASE WHEN price < 50 THEN '0-50' WHEN price < 100 THEN '50-100' WHEN price < 200 THEN '100-200'
+                WHEN price < 500 THEN '200-500' WHEN price < 1000 THEN '500-1000' ELSE '1000+' END AS price_band
+    FROM stg_listings
+    WHERE price > 0
+),
+counts AS (
+    SELECT neighbourhood, neighbourhood_group, price_band, CAST(count(*) AS BIGINT) AS listings,
+           min(price) AS min_price, max(price) AS max_price
+    FROM banded
+    GROUP BY ALL
+)
+SELECT *, CAST(CAST((2 * 10000 * listings + sum(listings) OVER w) // (2 * sum(listings) OVER w) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) AS share_pct
+FROM counts
+WINDOW w AS (PARTITION BY neighbourhood, neighbourhood_group)
+ORDER BY neighbourhood_group NULLS LAST, neighbourhood NULLS LAST, min_price

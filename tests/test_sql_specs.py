@@ -47,6 +47,7 @@ JOBS = {
     "bronze_cast_violations": silver.bronze_cast_violations,
     "pricing_conformance": quality.pricing_conformance,
     "pricing_product_release": product.pricing_product_release,
+    "neighbourhood_price_bands": gold.neighbourhood_price_bands,
 }
 ORDERED = {
     "neighbourhood_pricing",
