@@ -61,6 +61,15 @@ class KeyedTable:
         if current is None:
             latest.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(self.path)
             return
+        # The batch's latest rows are used twice (bucket list, merge): keep them
+        # rather than recompute the batch; lost blocks recompute from lineage.
+        latest = latest.persist()
+        try:
+            self._merge_into(current, latest, order)
+        finally:
+            latest.unpersist()
+
+    def _merge_into(self, current: DataFrame, latest: DataFrame, order: list[Column]) -> None:
         touched = [r[0] for r in latest.select(BUCKET_COLUMN).distinct().collect()]
         if not touched:
             return

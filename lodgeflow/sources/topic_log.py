@@ -8,7 +8,9 @@ A log holds one row per message with the columns of :data:`LOG_SCHEMA`;
 publication order inside a partition, possibly with gaps. A log is a folder of
 Parquet files that only ever grows by new files, so Spark's file stream source
 can replay it from the start or continue from saved progress, and a batch read
-sees everything.
+sees everything. Logs written here are partitioned by topic (``topic=<name>``
+folders), so a reader of one topic lists and reads only that topic's files;
+unpartitioned logs, with ``topic`` as a plain column, read the same way.
 """
 
 from __future__ import annotations
@@ -107,7 +109,7 @@ def publish(
     messages = frames[0]
     for f in frames[1:]:
         messages = messages.unionByName(f)
-    messages.write.mode("append").parquet(log_path)
+    messages.write.mode("append").partitionBy("topic").parquet(log_path)
     published = read_log(spark, log_path)
     cond = None
     for topic in tables:

@@ -171,3 +171,18 @@ def test_upsert_keeps_latest_whatever_the_arrival_order(spark, scratch):
     rows = latest_listing_rows(decode_messages(read_log(spark, log), keys))
     table.merge(rows)
     assert {r["listing_id"]: str(r["price"]) for r in table.read().collect()} == got
+
+
+def test_drain_reads_a_published_log(spark, scratch):
+    log, out = fresh(scratch, "log"), fresh(scratch, "out")
+    reviews = spark.createDataFrame(
+        [("1", "10", "2025-01-01", "5", "guest", "fine"), ("2", "11", "2025-01-02", "6", "other", None)],
+        ", ".join(f"{c} string" for c in REVIEW_KEYS),
+    )
+    calendar = spark.createDataFrame([("1", "2025-10-01", "t")], "listing_id string, date string, available string")
+    publish(spark, log, {"raw.reviews": reviews, "raw.calendar": calendar})
+    publish(spark, log, {"raw.reviews": reviews})
+    sinks = drain_topics(spark, LogSource(log), {"raw.reviews": "r", "raw.calendar": "c"},
+                         lambda t: f"{out}/{t}", lambda t: f"{out}/p/{t}")
+    assert spark.read.parquet(sinks["raw.reviews"]).count() == 4
+    assert [tuple(r) for r in spark.read.parquet(sinks["raw.calendar"]).collect()] == [("1", "2025-10-01", "t")]
