@@ -67,15 +67,12 @@ def drain_into_bronze(
     for topic, path in sinks.items():
         table = TABLE_OF_TOPIC[topic]
         rows = spark.read.parquet(path)
-        if dedupe:
-            staged = job.stage("bronze", table, exact_distinct(rows))
-            if job.staged[-1].rows > 0:
-                drained[table] = staged
-            else:
-                job.staged.pop()
-            continue
         n = rows.count()
-        if n > 0:
+        if n == 0:
+            continue
+        if dedupe:
+            drained[table] = job.stage("bronze", table, exact_distinct(rows))
+        else:
             drained[table] = job.adopt("bronze", table, path, n)
     return drained
 
