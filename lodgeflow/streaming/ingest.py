@@ -58,9 +58,16 @@ def decoded_topic(spark: SparkSession, source: LogSource, topic: str, columns: l
     return decode_messages(messages, columns)
 
 
-def start_file_sink(df: DataFrame, sink_path: str, checkpoint: str, name: str, available_now: bool = True):
+def start_file_sink(
+    df: DataFrame, sink_path: str, checkpoint: str, name: str, available_now: bool = True, compression: str = "zstd"
+):
     """Append a stream to a Parquet folder with exactly-once commits."""
-    writer = df.writeStream.format("parquet").option("checkpointLocation", checkpoint).queryName(name)
+    writer = (
+        df.writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .option("compression", compression)
+        .queryName(name)
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.outputMode("append").start(sink_path)
 
