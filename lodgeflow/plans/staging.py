@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -212,22 +213,26 @@ def stg_calendar(calendar_bronze: DataFrame) -> DataFrame:
 def conversion_violations(spec: SilverSpec, bronze: DataFrame) -> DataFrame:
     """Every non-blank bronze value the silver rules cannot convert, with counts.
 
-    One pass over the kept rows: each row emits an array of its invalid
-    ``(column, value)`` pairs, which is exploded and counted. Partial aggregation
-    happens before the shuffle, so a repeated bad value costs one row per task.
+    One pass over the kept rows. Rows whose values all convert, which is nearly
+    all of them, are dropped by a single predicate; only the remaining rows
+    build the array of their invalid ``(column, value)`` pairs, which is
+    exploded and counted. Partial aggregation happens before the shuffle, so a
+    repeated bad value costs one row per task.
     Columns: ``table_name, column_name, value, rows``.
     """
-    checks = []
+    invalid = []
     for rule in spec.rules:
         if rule.kind != "parse":
             continue
         parsed = rule.parsed(F.col(rule.source))
-        checks.append(
-            F.when(~parsed.valid, F.struct(F.lit(rule.source).alias("column_name"), F.col(rule.source).alias("value")))
-        )
+        invalid.append((rule.source, ~parsed.valid))
+    any_invalid = reduce(lambda a, b: a | b, [cond for _, cond in invalid])
+    checks = [
+        F.when(cond, F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value"))) for name, cond in invalid
+    ]
     bad = F.filter(F.array(*checks), lambda x: x.isNotNull())
     return (
-        bronze.where(spec.keep(bronze))
+        bronze.where(spec.keep(bronze) & any_invalid)
         .select(F.explode(bad).alias("v"))
         .groupBy(F.lit(spec.bronze).alias("table_name"), F.col("v.column_name").alias("column_name"), F.col("v.value").alias("value"))
         .agg(F.count(F.lit(1)).alias("rows"))
