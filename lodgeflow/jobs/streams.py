@@ -1,8 +1,9 @@
 """Topic-log jobs: publishing, replay reports, draining topics into bronze,
 the scheduled stream refresh, and continuous silver streams.
 
-The raw folder's ``topic_messages`` table is the log; streaming reads it with a
-file-name filter, so the same code reads a dedicated log folder unchanged.
+The raw folder's ``topic_messages`` table is the log; it is addressed with a
+glob that matches it as one file or as a folder of part files, and the same code
+reads a dedicated log folder unchanged.
 """
 
 from __future__ import annotations
@@ -11,16 +12,23 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lodgeflow.jobs.silver import LATEST_COLUMNS, RECENCY, listing_scrape_rows
 from lodgeflow.operators.dedup import exact_distinct
 from lodgeflow.operators.maintenance import KeyedTable, read_parquet_if_present
 from lodgeflow.plans import pipeline
 from lodgeflow.plans.staging import STG_CALENDAR, STG_LISTINGS, STG_REVIEWS, SilverSpec
-from lodgeflow.jobs.silver import LATEST_COLUMNS, RECENCY, listing_scrape_rows
 from lodgeflow.sources.lakehouse import Lakehouse, Refresh
 from lodgeflow.sources.raw import LOG_TABLE, RAW_COLUMNS, RAW_TABLES, read_table
 from lodgeflow.sources.topic_log import TABLE_OF_TOPIC, TOPIC_OF_TABLE, publish, replay_counts
-from lodgeflow.streaming.ingest import LogSource, drain_topics, progress_folder, start_file_sink, decoded_topic, await_all
 from lodgeflow.streaming.decode import first_message_keys
+from lodgeflow.streaming.ingest import (
+    LogSource,
+    await_all,
+    decoded_topic,
+    drain_topics,
+    progress_folder,
+    start_file_sink,
+)
 
 
 def folder_log(folder: str) -> LogSource:
