@@ -70,3 +70,11 @@ def test_calendar_is_aggregated_before_the_join(plans):
     join_at = min(tree.find("Join"), len(tree))
     below = tree[join_at:]
     assert "HashAggregate" in below
+
+
+def test_host_performance_is_one_final_aggregation_over_a_union(plans):
+    tree = plans["host"].split("\n\n")[0]
+    first_lines = tree.splitlines()[:6]
+    assert any("HashAggregate" in line for line in first_lines)
+    assert "Union" in tree
+    assert "SortMergeJoin" not in tree or tree.index("Union") < tree.index("SortMergeJoin")
