@@ -154,7 +154,11 @@ def _silver_stream(spark: SparkSession, source: LogSource, spec: SilverSpec, nam
     written = read_parquet_if_present(spark, sink)
     if written is None:
         return spark.createDataFrame([], _spec_schema(spark, spec))
-    return written
+    # Point the catalog name at this stream's output so readers find it as
+    # silver.<name>; the files themselves only ever grow by committed appends.
+    with lake.refresh() as job:
+        job.adopt("silver", name, sink)
+    return lake.table("silver", name)
 
 
 def _pair_id(source: LogSource, sink: str) -> str:

@@ -100,9 +100,10 @@ class Refresh:
         """The folder of the next version of ``layer.name`` in this refresh."""
         return self.lake.version_path(layer, name, self.version)
 
-    def adopt(self, layer: str, name: str, path: str, rows: int) -> DataFrame:
+    def adopt(self, layer: str, name: str, path: str, rows: int | None = None) -> DataFrame:
         """Publish, with the others, a version some other writer (such as a
-        streaming sink) already wrote to ``path``."""
+        streaming sink) already wrote to ``path``; ``rows`` is its row count
+        when the caller knows it."""
         self.staged.append(StagedTable(layer, name, path, known_rows=rows))
         return self.lake.spark.read.parquet(path)
 
