@@ -39,10 +39,13 @@ class StagedTable:
         return f"{self.layer}.{self.name}"
 
     @property
-    def rows(self) -> int:
+    def rows(self) -> int | None:
+        """Rows written, when observed during the write or given by the writer."""
         if self.known_rows is not None:
             return self.known_rows
-        return int(self.observation.get["rows"])
+        if self.observation is not None:
+            return int(self.observation.get["rows"])
+        return None
 
 
 @dataclass
@@ -108,7 +111,14 @@ class Refresh:
         return self.lake.spark.read.parquet(path)
 
     def counts(self) -> list[tuple[str, str, int]]:
-        return [(t.layer, t.name, t.rows) for t in self.staged]
+        """Rows per staged table; a version of unknown size is counted from its files."""
+        out = []
+        for t in self.staged:
+            rows = t.rows
+            if rows is None:
+                rows = self.lake.spark.read.parquet(t.path).count()
+            out.append((t.layer, t.name, rows))
+        return out
 
 
 # Parquet codec for table versions: zstd stores the long free-text columns of
