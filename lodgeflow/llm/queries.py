@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.llm import byte_bpe, exact_dedup, language_id, mixing, personal_data, quality_rules
+from lodgeflow.llm import byte_bpe, exact_dedup, language_id, mixing, ngram_join, personal_data, quality_rules
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,3 +74,8 @@ def encoded_and_decoded(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of documents with nearly the same three-word shingles that each document belongs to."""
+    return ngram_join.similar_groups(documents(spark, folder))
