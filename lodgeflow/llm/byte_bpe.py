@@ -20,9 +20,11 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 # The words of byte-level vocabularies: contractions, then letters, digits or other signs with one leading space, then white space.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+IDS = ArrayType(IntegerType())
 CACHED_WORDS = 400_000
 BATCH_CHARS = 4_000_000
 
@@ -237,7 +239,7 @@ def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: s
     """
     spec = docs.sparkSession.sparkContext.broadcast(vocabulary)
     rows = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
-    kind = rows.schema["doc_id"].dataType.simpleString()
+    carried = rows.schema["doc_id"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _tables(spec)
@@ -249,14 +251,14 @@ def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: s
                 ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
                 yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], ids], ["doc_id", "ids"])
 
-    return rows.mapInArrow(run, f"doc_id {kind}, ids array<int>")
+    return rows.mapInArrow(run, StructType([carried]).add("ids", IDS))
 
 
 def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id, ids, text`` for rows of ``doc_id, ids``; NULL ids give an empty text."""
     spec = encoded.sparkSession.sparkContext.broadcast(vocabulary)
     rows = encoded.select("doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
-    kind = rows.schema["doc_id"].dataType.simpleString()
+    carried = rows.schema["doc_id"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _tables(spec)
@@ -268,4 +270,4 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
                 ends = np.cumsum(pa.compute.list_value_length(lists).to_numpy(zero_copy_only=False))
                 yield pa.RecordBatch.from_arrays([part.column(0), lists, pa.array(bpe.decode(ids, ends), pa.string())], ["doc_id", "ids", "text"])
 
-    return rows.mapInArrow(run, f"doc_id {kind}, ids array<int>, text string")
+    return rows.mapInArrow(run, StructType([carried]).add("ids", IDS).add("text", "string"))

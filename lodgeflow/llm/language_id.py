@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 WINDOW = 64
 STATES = 5
@@ -175,10 +176,11 @@ def identify(docs: DataFrame, net: Network | None, id_col: str = "doc_id", text_
 
     The score is the language's mean probability over all positions. Texts that
     are NULL or have no letter, and all texts when there is no network, are
-    ``und`` with score 0. Other columns are ignored.
+    ``und`` with score 0. The id
+    may be a whole row as one value; other columns are ignored.
     """
     rows = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
-    kind = rows.schema["doc_id"].dataType.simpleString()
+    carried = rows.schema["doc_id"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -201,4 +203,4 @@ def identify(docs: DataFrame, net: Network | None, id_col: str = "doc_id", text_
                 settle()
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
 
-    return rows.mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")
+    return rows.mapInArrow(run, StructType([carried]).add("lang_pred", "string").add("score", "double"))

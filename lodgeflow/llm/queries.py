@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.llm import byte_bpe, exact_dedup, language_id, mixing, ngram_join, personal_data, quality_rules
+from lodgeflow.llm import byte_bpe, exact_dedup, language_id, line_dedup, mixing, ngram_join, personal_data, quality_rules, substring_dedup
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,3 +79,14 @@ def encoded_and_decoded(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of documents with nearly the same three-word shingles that each document belongs to."""
     return ngram_join.similar_groups(documents(spark, folder))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without lines that occur before it, exactly or nearly."""
+    return line_dedup.deduplicate_lines(documents(spark, folder)).select("row.doc_id", "n_dropped", "text")
+
+
+def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that occur more than once."""
+    cut = substring_dedup.remove_repeated_strings(documents(spark, folder))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

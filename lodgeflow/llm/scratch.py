@@ -10,9 +10,18 @@ from __future__ import annotations
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodgeflow.session import checkpoint_root
 
+SMALL_ROWS = 500_000
+
+
+def small(stored: DataFrame, most: int = SMALL_ROWS) -> DataFrame:
+    """A stored table of short keys for the right side of a join: broadcast if it
+    has at most ``most`` rows, else left to the planner."""
+    return F.broadcast(stored) if stored.count() <= most else stored
+
 
 class Scratch:
     """Tables of one run, in a new folder under the session's checkpoint folder."""
