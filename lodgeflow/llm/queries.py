@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.llm import byte_bpe, exact_dedup, language_id, line_dedup, mixing, ngram_join, personal_data, quality_rules, substring_dedup
+from lodgeflow.llm import byte_bpe, exact_dedup, language_id, line_dedup, mixing, ngram_join, personal_data, pitman_yor, quality_rules, substring_dedup
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,3 +90,9 @@ def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without strings of 200 bytes that occur more than once."""
     cut = substring_dedup.remove_repeated_strings(documents(spark, folder))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of each document, learned from the four fifths that aren't held out."""
+    scored = pitman_yor.score_texts(documents(spark, folder), ~held_out(F.col("doc_id"), 5))
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
