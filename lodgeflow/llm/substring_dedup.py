@@ -41,7 +41,7 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
         part = np.frombuffer(data, np.uint8)[start : start + PIECE + LENGTH - 1]
         if len(part) < LENGTH:
             break
-        grams = _gram_hashes(part)
+        grams = _chain_hashes(part, GRAM)
         least = _slide(np.minimum, grams)
         # A q-gram is smallest in one of its windows if the largest of their minima is its own hash.
         edge = np.zeros(SPREAD - 1, np.uint64)
@@ -54,18 +54,21 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return place, np.concatenate(hashes)[first]
 
 
-def _gram_hashes(data: np.ndarray) -> np.ndarray:
-    """Hashes of all q-grams, from those of halves as long as powers of two."""
+def _chain_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of all strings of a length along the last axis, from those of lengths that are powers of two."""
+    def join(left: np.ndarray, right: np.ndarray, gap: int) -> np.ndarray:
+        left = left[..., : right.shape[-1] - gap]
+        return (left ^ (left >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + right[..., gap:]
+
     by_size = {1: (data.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)}
-    join = lambda a, b, gap: (a[: len(b) - gap] ^ (a[: len(b) - gap] >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + b[gap:]
     size = 1
-    while 2 * size <= GRAM:
+    while 2 * size <= length:
         by_size[2 * size] = join(by_size[size], by_size[size], size)
         size *= 2
-    whole, rest = by_size[size], GRAM - size
+    whole = by_size[size]
     for part in sorted(by_size, reverse=True)[1:]:
-        if rest >= part:
-            whole, size, rest = join(whole, by_size[part], size), size + part, rest - part
+        if length - size >= part:
+            whole, size = join(whole, by_size[part], size), size + part
     return whole ^ (whole >> np.uint64(32))
 
 
@@ -86,14 +89,12 @@ def repeated_windows(contexts: list[bytes], cut: np.ndarray) -> np.ndarray:
     """
     width = SPREAD - 1 + LENGTH
     data = np.frombuffer(b"".join((bytes(c) + data).ljust(width, b"\0") for c, data in zip(cut.tolist(), contexts, strict=True)), np.uint8).reshape(-1, width)
-    # Buckets of equal 8-byte strings; each round sorts by the buckets at a later offset.
-    bucket = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, 8, axis=1)).view(np.uint64)[:, :, 0]
-    depth = 8
+    # Buckets of equal short strings; each round sorts by the buckets at a later offset.
+    bucket, depth = _chain_hashes(data, LENGTH // 4), LENGTH // 4
     while depth < LENGTH:
         bucket = np.unique(bucket, return_inverse=True)[1].reshape(bucket.shape).astype(np.uint64)
-        later = min(depth, LENGTH - depth)
-        bucket = (bucket[:, :-later] << np.uint64(32)) | bucket[:, later:]
-        depth += later
+        bucket = (bucket[:, :-depth] << np.uint64(32)) | bucket[:, depth:]
+        depth *= 2
     # Windows that reach beyond the text equal no other.
     start, ends = np.arange(SPREAD), cut + [len(c) for c in contexts]
     beyond = (start < cut[:, None]) | (start + LENGTH > ends[:, None])
