@@ -20,9 +20,9 @@ from pyspark.sql.types import DataType, DecimalType, IntegerType, LongType
 
 # Accepted text shapes: optional sign and digits for integers; optional sign,
 # digits and at most one decimal point for decimals; ISO calendar dates.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 DATE_FORMAT = "yyyy-MM-dd"
 
 

@@ -10,27 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgeflow.functions.parsing import non_blank
-
-
-def project_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Keep the listed columns, renamed ``source -> target``, in mapping order."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
-
-
-def filter_non_blank(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Drop rows where any listed column is NULL or the empty string."""
-    cond = None
-    for c in columns:
-        term = non_blank(F.col(c))
-        cond = term if cond is None else cond & term
-    return df.where(cond) if cond is not None else df
-
-
-def filter_not_null(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Drop rows where any listed column is NULL; the empty string passes."""
-    return df.na.drop(how="any", subset=columns)
-
 
 def filter_positive(df: DataFrame, column: str) -> DataFrame:
     """Keep rows whose value is present and above zero (no upper bound)."""

@@ -6,12 +6,13 @@ from pyspark.sql import SparkSession
 
 # Adaptive execution re-plans joins and partition counts from runtime sizes and
 # splits skewed join partitions; the jobs rely on it instead of fixed hints.
-# Shuffle partitions start high and are coalesced towards the advisory size, so
+# Shuffles start with many partitions and are coalesced towards the advisory size, so
 # the same settings serve a small refresh and a very large one; file splits of
 # 128 MB keep scan tasks within executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "2000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.files.maxPartitionBytes": "128m",

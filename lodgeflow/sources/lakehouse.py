@@ -162,12 +162,34 @@ class Lakehouse:
         self._publish(job.staged)
 
     def _publish(self, staged: list[StagedTable]) -> None:
-        for t in staged:
-            if self.exists(t.layer, t.name):
-                self.spark.sql(f"ALTER TABLE {t.qualified} SET LOCATION '{t.path}'")
-                self.spark.catalog.refreshTable(t.qualified)
-            else:
-                self.spark.catalog.createTable(t.qualified, path=t.path, source="parquet")
+        """Point every table at its new version; if one can't be, point those before it back."""
+        done: list[tuple[StagedTable, str | None]] = []
+        try:
+            for t in staged:
+                done.append((t, self._location(t)))
+                self._point(t, t.path)
+        except Exception:
+            for t, former in reversed(done):
+                if former is not None:
+                    self._point(t, former)
+                else:
+                    self.spark.sql(f"DROP TABLE IF EXISTS {t.qualified}")
+            raise
+
+    def _location(self, t: StagedTable) -> str | None:
+        """Where a table's current version lies; None if there is no such table."""
+        if not self.exists(t.layer, t.name):
+            return None
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {t.qualified}").where("col_name = 'Location'")
+        return described.first()["data_type"]
+
+    def _point(self, t: StagedTable, path: str) -> None:
+        """Define the table anew over a version's files, with the columns they have.
+
+        The tables are external, so dropping a definition leaves all files.
+        """
+        self.spark.sql(f"DROP TABLE IF EXISTS {t.qualified}")
+        self.spark.catalog.createTable(t.qualified, path=path, source="parquet")
 
     def replace(self, layer: str, name: str, df: DataFrame) -> DataFrame:
         """Replace one table and return it as now stored."""

@@ -51,7 +51,8 @@ def stream_log(
 ) -> DataFrame:
     """The log as a stream of new files; with a fresh checkpoint it starts at the
     earliest message, with a saved one it continues after the last file read."""
-    reader = spark.readStream.schema(LOG_SCHEMA)
+    # Files count as new whatever their age: a log file may arrive long after it was written.
+    reader = spark.readStream.schema(LOG_SCHEMA).option("maxFileAge", "36500d")
     if file_filter:
         reader = reader.option("pathGlobFilter", file_filter)
     if max_files_per_trigger:

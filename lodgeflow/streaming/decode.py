@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 # Line breaks (CRLF counted once) and tabs, each replaced by one space.
 LINE_BREAKS_AND_TABS = r"\r\n|[\r\n\t]"
@@ -17,20 +17,22 @@ def sanitize_text(c: Column) -> Column:
 
 
 def first_message_keys(log: DataFrame, topic: str) -> list[str]:
-    """Keys of the topic's first message (lowest partition, then offset), in order.
+    """Keys of the topic's first message with a value (lowest partition, then offset), in order.
 
-    Two small reads: the smallest ``(partition, offset)`` of the topic, which
-    touches only those narrow columns, then that single message, which the
-    Parquet reader finds through pushed-down equality filters. Only the key list
-    of one message reaches the driver.
+    Two small reads: the smallest ``(partition, offset)``, then that single
+    message, which the Parquet reader finds through pushed-down equality
+    filters. Only the key list of one message reaches the driver. A topic
+    without values has no keys; a first message that is not a JSON object is an error.
     """
-    in_topic = log.where(F.col("topic") == F.lit(topic))
+    in_topic = log.where((F.col("topic") == F.lit(topic)) & F.col("value").isNotNull())
     first = in_topic.agg(F.min(F.struct("partition", "offset")).alias("p")).first()
     if first is None or first["p"] is None:
         return []
     position = (F.col("partition") == F.lit(first["p"]["partition"])) & (F.col("offset") == F.lit(first["p"]["offset"]))
     keys = in_topic.where(position).select(F.json_object_keys("value").alias("keys")).first()
-    return list(keys["keys"]) if keys and keys["keys"] else []
+    if not keys["keys"]:
+        raise ValueError(f"the first message of {topic} is not a JSON object with keys")
+    return list(keys["keys"])
 
 
 def text_schema(columns: list[str]) -> StructType:
@@ -42,7 +44,13 @@ def decode_messages(messages: DataFrame, columns: list[str]) -> DataFrame:
 
     Values are read as text (a non-string JSON value keeps its JSON text), JSON
     ``null`` and absent keys give NULL, other keys are ignored, and text is
-    sanitized. A value that is not a JSON object fails the query.
+    sanitized. A NULL value gives
+    a row of NULLs. Any other value that is not one JSON object fails the query.
     """
-    parsed = messages.select(F.from_json("value", text_schema(columns), {"mode": "FAILFAST"}).alias("m"))
-    return parsed.select(*[sanitize_text(F.col(f"m.{c}")).alias(c) for c in columns])
+    # Parsed as the only element of an array, a value with anything beside one
+    # object is an error. inline_outer keeps the parsed object from being
+    # computed again for each column or pushed-down filter.
+    rows = F.from_json(F.concat(F.lit("["), F.coalesce("value", F.lit("{}")), F.lit("]")), ArrayType(text_schema(columns)), {"mode": "FAILFAST"})
+    single = F.when((F.size(rows) == 1) & F.get(rows, 0).isNotNull(), rows).otherwise(F.raise_error(F.lit("a message is not one JSON object")))
+    parsed = messages.select(F.inline_outer(single))
+    return parsed.select(*[sanitize_text(F.col(f"`{c}`")).alias(c) for c in columns])

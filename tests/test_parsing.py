@@ -126,3 +126,11 @@ def test_counted_median_of_half_cent_midpoints(spark):
     got = {r["g"]: r["median"] for r in marts.median_by_counts(df, ["g"], "price").collect()}
     assert got.pop(-1) == Decimal("5.00")
     assert all(m == Decimal(g + 1) / 100 for g, m in got.items())
+
+
+def test_a_final_line_feed_is_not_part_of_a_number(spark):
+    from lodgeflow.functions.parsing import DATE_PATTERN, DECIMAL_PATTERN, INTEGER_PATTERN
+
+    texts = spark.createDataFrame([("12\n", "1.5\n", "2025-09-12\n"), ("12", "1.5", "2025-09-12")], "i string, d string, t string")
+    rows = texts.select(texts.i.rlike(INTEGER_PATTERN), texts.d.rlike(DECIMAL_PATTERN), texts.t.rlike(DATE_PATTERN)).collect()
+    assert [tuple(r) for r in rows] == [(False,) * 3, (True,) * 3]

@@ -8,28 +8,17 @@ from lodgeflow.operators.relational import (
     ascending_nulls_last,
     descending_nulls_first,
     filter_equals,
-    filter_non_blank,
-    filter_not_null,
     filter_positive,
-    project_rename,
     top_k,
 )
 
 
 def test_filters(spark):
     df = spark.createDataFrame([("a", 1), ("", 2), (None, 0), ("A", -1)], "s string, n int")
-    assert [r.s for r in filter_non_blank(df, ["s"]).collect()] == ["a", "A"]
-    assert [r.s for r in filter_not_null(df, ["s"]).collect()] == ["a", "", "A"]
     assert [r.n for r in filter_positive(df, "n").collect()] == [1, 2]
     assert [r.s for r in filter_equals(df, "s", "a").collect()] == ["a"]
 
 
-def test_rename_keeps_mapping_order(spark):
-    df = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int")
-    out = project_rename(df, {"c": "z", "a": "x"})
-    assert out.columns == ["z", "x"] and tuple(out.first()) == (3, 1)
-
-
 def test_null_ordering(spark):
     df = spark.createDataFrame([("b", None), (None, 2), ("a", 1), ("B", 3)], "s string, n int")
     assert [r.s for r in df.orderBy(*ascending_nulls_last(["s"])).collect()] == ["B", "a", "b", None]

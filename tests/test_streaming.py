@@ -186,3 +186,52 @@ def test_drain_reads_a_published_log(spark, scratch):
                          lambda t: f"{out}/{t}", lambda t: f"{out}/p/{t}")
     assert spark.read.parquet(sinks["raw.reviews"]).count() == 4
     assert [tuple(r) for r in spark.read.parquet(sinks["raw.calendar"]).collect()] == [("1", "2025-10-01", "t")]
+
+
+def _log(spark, path, rows, mode="append"):
+    spark.createDataFrame(rows, "topic string, partition int, offset long, value string").selectExpr(
+        "topic", "partition", "offset", "timestamp_ntz'2025-09-12 10:00:00' as ts", "value"
+    ).coalesce(1).write.mode(mode).parquet(path)
+
+
+@pytest.mark.parametrize("bad", ["", " ", '{"a": "1"} tail', '{"a": "1"}{"a": "2"}', '[{"a": "1"}]', '"text"', "null"])
+def test_anything_but_one_object_fails(spark, bad):
+    with pytest.raises(Exception):
+        decode_messages(spark.createDataFrame([(bad,)], "value string"), ["a"]).collect()
+
+
+def test_a_null_value_is_a_row_of_nulls(spark):
+    rows = decode_messages(spark.createDataFrame([(None,), ('{"a": "1"}',)], "value string"), ["a"]).collect()
+    assert [r.a for r in rows] == [None, "1"]
+
+
+def test_first_message_with_a_value_gives_the_keys(spark, scratch):
+    path = f"{scratch}/first-value"
+    _log(spark, path, [("t", 0, 0, None), ("t", 0, 1, '{"b": "1", "a": "2"}'), ("u", 0, 0, "no object"), ("u", 0, 1, '{"a": "1"}')])
+    log = spark.read.parquet(path)
+    assert first_message_keys(log, "t") == ["b", "a"]
+    with pytest.raises(ValueError):
+        first_message_keys(log, "u")
+
+
+def test_an_old_file_that_arrives_late_is_read(spark, scratch):
+    import glob
+    import os
+    import time
+
+    from lodgeflow.sources.topic_log import stream_log
+
+    path, sink = f"{scratch}/late-log", f"{scratch}/late-sink"
+
+    def drain():
+        query = stream_log(spark, path).select("value").writeStream.format("parquet").option("checkpointLocation", f"{scratch}/late-progress")
+        query.trigger(availableNow=True).start(sink).awaitTermination()
+        return sorted(r.value for r in spark.read.parquet(sink).collect())
+
+    _log(spark, path, [("t", 0, 0, "first")])
+    assert drain() == ["first"]
+    before = set(glob.glob(f"{path}/part-*"))
+    _log(spark, path, [("t", 0, 1, "second")])
+    for late in set(glob.glob(f"{path}/part-*")) - before:
+        os.utime(late, (time.time() - 10 * 86400,) * 2)
+    assert drain() == ["first", "second"]
