@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgeflow.jobs import inputs
 from lodgeflow.plans import pipeline
+from lodgeflow.plans.staging import SILVER_SPECS, conversion_violations
 from lodgeflow.sources.lakehouse import Lakehouse
 from lodgeflow.sources.raw import EMPTY_AS_NULL, EMPTY_KEPT, RAW_TABLES, read_bronze
 
+REPORTED_VIOLATIONS = 5
+
 
 def _refresh_all(spark: SparkSession, folder: str, empty: str) -> DataFrame:
     lake = Lakehouse(spark)
@@ -36,22 +38,25 @@ def keep_empty_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return _refresh_all(spark, folder, EMPTY_KEPT)
 
 
-def silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the three silver tables only, from bronze holding the raw rows."""
+def silver_refresh(spark: SparkSession) -> DataFrame:
+    """Rebuild the three silver tables from the stored bronze tables, whichever way those were loaded.
+
+    Values that silver can't convert are looked for first; if there are any,
+    the error lists some of them and no table is replaced.
+    """
     lake = Lakehouse(spark)
+    bronze = {t: lake.table("bronze", t) for t in RAW_TABLES}
+    violations = [r for spec in SILVER_SPECS for r in conversion_violations(spec, bronze[spec.bronze]).limit(REPORTED_VIOLATIONS).collect()]
+    if violations:
+        raise ValueError("bronze values that silver cannot convert: " + "; ".join(str(r.asDict()) for r in violations))
     with lake.refresh() as job:
-        pipeline.stage_silver(job, {t: read_bronze(spark, folder, t) for t in RAW_TABLES})
+        pipeline.stage_silver(job, bronze)
     return pipeline.report(spark, job, with_layer=False)
 
 
-def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the three marts only, from silver defined over the raw rows."""
+def gold_refresh(spark: SparkSession) -> DataFrame:
+    """Rebuild the three marts from the stored silver tables."""
     lake = Lakehouse(spark)
-    silver = {
-        "stg_listings": inputs.silver_listings(spark, folder),
-        "stg_reviews": inputs.silver_reviews(spark, folder),
-        "stg_calendar": inputs.silver_calendar(spark, folder),
-    }
     with lake.refresh() as job:
-        pipeline.stage_gold(job, silver)
+        pipeline.stage_gold(job, {t: lake.table("silver", t) for t in ("stg_listings", "stg_reviews", "stg_calendar")})
     return pipeline.report(spark, job, with_layer=False)

@@ -59,7 +59,7 @@ class KeyedTable:
         latest = latest_per_key(updates, self.key, order).withColumn(BUCKET_COLUMN, bucket_of(F.col(self.key), self.buckets))
         current = read_parquet_if_present(self.spark, self.path)
         if current is None:
-            latest.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(self.path)
+            latest.repartition(BUCKET_COLUMN).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(self.path)
             return
         # The batch's latest rows are used twice (bucket list, merge): keep them
         # rather than recompute the batch; lost blocks recompute from lineage.
@@ -74,12 +74,15 @@ class KeyedTable:
         if not touched:
             return
         affected = current.where(F.col(BUCKET_COLUMN).isin(touched)).select(*latest.columns)
-        merged = latest_per_key(affected.unionByName(latest), self.key, order)
+        # Of equally recent rows the stored one stays, so a repeated batch changes nothing.
+        both = affected.withColumn("_stored", F.lit(True)).unionByName(latest.withColumn("_stored", F.lit(False)))
+        merged = latest_per_key(both, self.key, [*order, F.col("_stored")]).drop("_stored")
         # The merged rows replace the very files they were read from, so cut the
         # lineage with a reliable checkpoint in the shared checkpoint folder.
         merged = merged.checkpoint(eager=True)
         (
-            merged.write.mode("overwrite")
+            merged.repartition(BUCKET_COLUMN)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET_COLUMN)
             .parquet(self.path)
