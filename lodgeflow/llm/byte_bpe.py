@@ -27,6 +27,8 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 IDS = ArrayType(IntegerType())
 CACHED_WORDS = 400_000
 BATCH_CHARS = 4_000_000
+# Decoding holds some hundred bytes of offsets for each id of a slice.
+BATCH_IDS = 250_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -36,19 +38,39 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-class ByteBpe:
-    """The tables of one vocabulary file in the JSON format of byte-level BPE tokenizers."""
+class TokenBytes:
+    """The bytes of every token of a vocabulary file, laid end to end, with each token's offset."""
 
     def __init__(self, spec: str):
-        parsed = json.loads(spec)
-        letters = _byte_letters()
-        vocab, merges = parsed["model"]["vocab"], parsed["model"]["merges"]
+        self._read(json.loads(spec))
+
+    def _read(self, parsed: dict) -> None:
+        letters, vocab = _byte_letters(), parsed["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self.bytes: list[bytes] = [b""] * (1 + max([*vocab.values(), *self.special.values()]))
         for token, i in vocab.items():
             self.bytes[i] = token.encode() if token in self.special else bytes(letters[c] for c in token)
         for token, i in self.special.items():
             self.bytes[i] = token.encode()
+        self.sizes = np.array([len(t) for t in self.bytes], np.int64)
+        self.offsets = np.concatenate([[0], np.cumsum(self.sizes)[:-1]])
+        self.table = np.frombuffer(b"".join(self.bytes), np.uint8)
+
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
+        """Texts of consecutive id lists that end at ``ends``; bytes that form no character become U+FFFD."""
+        sizes = self.sizes[ids]
+        upto = np.concatenate([[0], np.cumsum(sizes)])
+        data = self.table[np.repeat(self.offsets[ids] - upto[:-1], sizes) + np.arange(upto[-1])].tobytes()
+        cuts = upto[np.concatenate([[0], ends])]
+        return [data[a:b].decode("utf-8", "replace") for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+
+
+class ByteBpe(TokenBytes):
+    """All tables of one vocabulary file in the JSON format of byte-level BPE tokenizers."""
+
+    def _read(self, parsed: dict) -> None:
+        super()._read(parsed)
+        vocab, merges = parsed["model"]["vocab"], parsed["model"]["merges"]
 
         # rank of the merge of two tokens; how each token was made
         self.rank: dict[tuple[int, int], int] = {}
@@ -67,18 +89,12 @@ class ByteBpe:
                 self.automaton.add_word(self.bytes[i].decode("latin-1"), (i, len(self.bytes[i])))
         self.automaton.make_automaton()
         self.shorter = [next((ids[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in ids), -1) for t in self.bytes]
-        self.right_ends = [self._border(i, 2) for i in range(len(self.bytes))]
-        self.left_ends = [self._border(i, 1) for i in range(len(self.bytes))]
         self.compatible: dict[int, bool] = {}  # by the left token's id in the upper bits and the right one's in the lower
         self.cut_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.words = regex.compile(PATTERN)
         self.cache = _Words(self)
         self.spaced = _SpacedWords(self)
-
-        self.lengths = [len(t) for t in self.bytes]
-        self.sizes = np.array(self.lengths, np.int64)
-        self.offsets = np.concatenate([[0], np.cumsum(self.sizes)[:-1]])
-        self.table = np.frombuffer(b"".join(self.bytes), np.uint8)
+        self.lengths = self.sizes.tolist()
 
     def fits(self, left: int, right: int) -> bool:
         """Whether two tokens can stand side by side: no merge joins an end of the
@@ -91,8 +107,9 @@ class ByteBpe:
 
     def _fits(self, left: int, right: int) -> bool:
         rank = self.rank
-        for x, inward_x in self.right_ends[left]:
-            for y, inward_y in self.left_ends[right]:
+        beginnings = self._border(right, 1)
+        for x, inward_x in self._border(left, 2):
+            for y, inward_y in beginnings:
                 joined = rank.get((x, y))
                 if joined is not None and joined < inward_x and joined <= inward_y:
                     return False
@@ -167,14 +184,6 @@ class ByteBpe:
     def _encode_words(self, text: str) -> bytes:
         return b"".join(map(self.cache.__getitem__, self.words.findall(text)))
 
-    def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
-        """Texts of consecutive id lists that end at ``ends``; bytes that form no character become U+FFFD."""
-        sizes = self.sizes[ids]
-        upto = np.concatenate([[0], np.cumsum(sizes)])
-        data = self.table[np.repeat(self.offsets[ids] - upto[:-1], sizes) + np.arange(upto[-1])].tobytes()
-        cuts = upto[np.concatenate([[0], ends])]
-        return [data[a:b].decode("utf-8", "replace") for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-
 
 class _NextToSpace(Exception):
     """White space beside a space: the border between words depends on what follows."""
@@ -202,14 +211,14 @@ class _SpacedWords(_Words):
         return ids
 
 
-_loaded: dict[int, ByteBpe] = {}
+_loaded: dict[tuple[type, int], TokenBytes] = {}
 
 
-def _tables(spec) -> ByteBpe:
+def _tables(spec, kind: type[TokenBytes]) -> TokenBytes:
     """The tables of a broadcast vocabulary, built once in each worker."""
-    key = hash(spec.value)
+    key = kind, hash(spec.value)
     if key not in _loaded:
-        _loaded[key] = ByteBpe(spec.value)
+        _loaded[key] = kind(spec.value)
     return _loaded[key]
 
 
@@ -242,7 +251,7 @@ def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: s
     carried = rows.schema["doc_id"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _tables(spec)
+        bpe = _tables(spec, ByteBpe)
         for batch in batches:
             texts = batch.column(1)
             for a, b in _slices(pa.compute.binary_length(texts).to_pylist(), BATCH_CHARS):
@@ -261,9 +270,9 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     carried = rows.schema["doc_id"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _tables(spec)
+        bpe = _tables(spec, TokenBytes)
         for batch in batches:
-            for a, b in _slices(pa.compute.list_value_length(batch.column(1)).to_pylist(), BATCH_CHARS):
+            for a, b in _slices(pa.compute.list_value_length(batch.column(1)).to_pylist(), BATCH_IDS):
                 part = batch.slice(a, b - a)
                 lists = part.column(1)
                 ids = lists.flatten().to_numpy(zero_copy_only=False)
