@@ -125,6 +125,35 @@ def test_lines_nearly_the_same_are_kept_once(spark):
     assert rows == {0: (texts[0], 0), 1: (texts[1].split("\n")[0], 1), 2: ("short line", 1), 3: (None, 0)}
 
 
+def test_lines_with_a_fifth_of_their_words_changed_are_kept_once(spark):
+    rng, texts = random.Random(11), []
+    for k in range(60):
+        line = prose(rng.choice([5, 10, 15, 20, 50, 120]), 300 + k).split()
+        copy = list(line)
+        for i in rng.sample(range(len(line)), len(line) // 5):
+            copy[i] = "".join(rng.choices("qxyz", k=max(1, len(line[i]) - 1)))
+        texts += [" ".join(line), " ".join(copy)]
+    near = [k for k in range(0, len(texts), 2) if edits(texts[k], texts[k + 1]) <= 0.2 * max(map(len, texts[k : k + 2]))]
+    rows = {r.row.doc_id: r.n_dropped for r in line_dedup.deduplicate_lines(table(spark, texts)).collect()}
+    assert len(near) > 20 and {k for k, n in rows.items() if n} == {k + 1 for k in near}
+
+
+def test_lines_of_short_words_are_kept_once(spark):
+    line = "we go up to it and we see him in a big red car"
+    rows = line_dedup.deduplicate_lines(table(spark, [line, line.replace("big", "new"), "she is not at all as old as he is"])).collect()
+    assert {r.row.doc_id: r.n_dropped for r in rows} == {0: 0, 1: 1, 2: 0}
+
+
+def edits(a, b):
+    """The edit distance of two texts."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
 def test_tokens_equal_the_library(spark):
     from tokenizers import Tokenizer
 
