@@ -10,7 +10,8 @@ have the same anchor at the same place.
 1. Anchors are counted. Those that occur once, nearly all, need nothing more.
 2. An anchor whose whole surroundings occur again is covered by them.
 3. For the others, the edges of repeated passages, the surrounding bytes are
-   fetched and refined to the full depth.
+   fetched and refined to the full depth. Surroundings of an anchor that has
+   very many are spread over the cluster window by window.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ SPREAD = 128
 GRAM = LENGTH - SPREAD + 1
 BIN_CONTEXTS = 8_000
 SMALL_KEYS = 2_000_000
+CROWDED = 2_000
+SLICE = 500
 PIECE = 4_000_000
 
 
@@ -81,14 +84,19 @@ def _slide(choose: np.ufunc, values: np.ndarray) -> np.ndarray:
     return values
 
 
+def _aligned(contexts: list[bytes], cut: np.ndarray) -> np.ndarray:
+    """Contexts as rows of equal width with their anchors below each other."""
+    width = SPREAD - 1 + LENGTH
+    return np.frombuffer(b"".join((bytes(c) + data).ljust(width, b"\0") for c, data in zip(cut.tolist(), contexts, strict=True)), np.uint8).reshape(-1, width)
+
+
 def repeated_windows(contexts: list[bytes], cut: np.ndarray) -> np.ndarray:
     """For each context the first and last start of a window that another context has at the same place, or -1.
 
     A context is the ``SPREAD - 1`` bytes before an anchor, of which the text's
     beginning may have ``cut`` off some, and up to ``LENGTH`` bytes from there.
     """
-    width = SPREAD - 1 + LENGTH
-    data = np.frombuffer(b"".join((bytes(c) + data).ljust(width, b"\0") for c, data in zip(cut.tolist(), contexts, strict=True)), np.uint8).reshape(-1, width)
+    data = _aligned(contexts, cut)
     # Buckets of equal short strings; each round sorts by the buckets at a later offset.
     bucket, depth = _chain_hashes(data, LENGTH // 4), LENGTH // 4
     while depth < LENGTH:
@@ -191,6 +199,30 @@ def _edge_spans(rows: DataFrame, edges: DataFrame, scratch: Scratch, doc: str) -
         keep = (limits[:, 0] >= 0) & (table.column("n").to_numpy() == 1)
         return pa.table({"doc": table.column("doc"), "start": place + limits[:, 0], "end": place + limits[:, 1] + LENGTH}).filter(pa.array(keep))
 
-    dealt = contexts.withColumn("bin", F.pmod(F.xxhash64("key"), F.lit(bins)))
-    return dealt.groupBy("bin").applyInArrow(refine, f"doc {doc}, start long, end long")
+    crowded = scratch.store(edges.groupBy("key").agg(F.count(F.lit(1)).alias("kinds")).where(F.col("kinds") > CROWDED).select("key"))
+    dealt = contexts.join(small(crowded), "key", "left_anti").select(*contexts.columns, F.pmod(F.xxhash64("key"), F.lit(bins)).alias("bin"))
+    found = dealt.groupBy("bin").applyInArrow(refine, f"doc {doc}, start long, end long")
+    if crowded.isEmpty():
+        return found
+    return found.unionAll(_crowded_spans(contexts.join(small(crowded), "key", "left_semi").select(*contexts.columns), scratch, doc))
+
+
+def _crowded_spans(contexts: DataFrame, scratch: Scratch, doc: str) -> DataFrame:
+    """Spans like those of ``repeated_windows``, with the windows of one anchor counted in many tasks."""
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(k, SLICE) for k in range(0, batch.num_rows, SLICE)):
+                texts, cut = part.column("context").to_pylist(), part.column("cut").to_numpy()
+                hashes = _chain_hashes(_aligned(texts, cut), LENGTH).view(np.int64)
+                # Only windows within the text have names.
+                names = [row[c : max(c, c + len(t) - LENGTH + 1)] for row, c, t in zip(hashes, cut.tolist(), texts, strict=True)]
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("doc", "place", "key", "n", "cut")), pa.array(names, pa.list_(pa.int64()))], ["doc", "place", "key", "n", "cut", "names"])
+
+    named = scratch.store(contexts.mapInArrow(name, f"doc {doc}, place long, key long, n long, cut int, names array<long>"))
+    windows = named.select("doc", "place", "key", "n", "cut", F.posexplode("names").alias("pos", "name")).withColumn("at", F.col("cut") + F.col("pos"))
+    again = scratch.store(windows.groupBy("key", "at", "name").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("key", "at", "name"))
+    limits = windows.where("n = 1").join(again, ["key", "at", "name"], "left_semi").groupBy("doc", "place").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    start = F.col("place") - SPREAD + 1
+    return limits.select("doc", (start + F.col("first")).alias("start"), (start + F.col("last") + LENGTH).alias("end"))
 

@@ -105,7 +105,9 @@ def test_a_cluster_over_several_bins_is_joined_whole(spark, monkeypatch):
     assert {r.component_id for r in rows} == {0}
 
 
-def test_repeated_strings_match_brute_force(spark):
+@pytest.mark.parametrize("crowded", [2_000, 1])
+def test_repeated_strings_match_brute_force(spark, monkeypatch, crowded):
+    monkeypatch.setattr(substring_dedup, "CROWDED", crowded)
     shared = prose(50, 20)
     texts = [f"{prose(30, 21)} {shared} {prose(9, 22)}", f"{shared}", f"é {shared[40:]} {prose(40, 23)}", "ab" * 300, prose(80, 24), shared[:199], None]
     data = [(t or "").encode() for t in texts]
