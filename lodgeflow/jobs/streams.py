@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodgeflow.jobs.silver import LATEST_COLUMNS, RECENCY, listing_scrape_rows
 from lodgeflow.operators.dedup import exact_distinct
@@ -19,8 +20,8 @@ from lodgeflow.plans import pipeline
 from lodgeflow.plans.staging import STG_CALENDAR, STG_LISTINGS, STG_REVIEWS, SilverSpec
 from lodgeflow.sources.lakehouse import Lakehouse, Refresh
 from lodgeflow.sources.raw import LOG_TABLE, RAW_COLUMNS, RAW_TABLES, read_table
-from lodgeflow.sources.topic_log import TABLE_OF_TOPIC, TOPIC_OF_TABLE, publish, replay_counts
-from lodgeflow.streaming.decode import first_message_keys
+from lodgeflow.sources.topic_log import TABLE_OF_TOPIC, TOPIC_OF_TABLE, Publication, publish, replay_counts
+from lodgeflow.streaming.decode import first_message_keys, sort_messages
 from lodgeflow.streaming.ingest import (
     LogSource,
     await_all,
@@ -30,6 +31,8 @@ from lodgeflow.streaming.ingest import (
     start_file_sink,
 )
 
+QUARANTINE_SCHEMA = "topic string, partition int, offset bigint, reason string, value string"
+
 
 def folder_log(folder: str) -> LogSource:
     """The log table kept in a folder of raw tables, whether it is stored as one
@@ -46,9 +49,12 @@ def topic_replay_counts(spark: SparkSession, folder: str) -> DataFrame:
 def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every raw row as a JSON message on its topic, appending to the
     lakehouse's topic log; returns this publication's topic and value."""
-    lake = Lakehouse(spark)
-    tables = {TOPIC_OF_TABLE[t]: read_table(spark, folder, t) for t in RAW_TABLES}
-    return publish(spark, f"{lake.root}/topics", tables).select("topic", "value")
+    return publish_raw(spark, folder, f"{Lakehouse(spark).root}/topics").messages.select("topic", "value")
+
+
+def publish_raw(spark: SparkSession, folder: str, log_path: str) -> Publication:
+    """Append every row of the folder's raw tables to a log; an error if a table is missing."""
+    return publish(spark, log_path, {TOPIC_OF_TABLE[t]: read_table(spark, folder, t) for t in RAW_TABLES})
 
 
 def drain_into_bronze(
@@ -116,6 +122,41 @@ def stream_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "topic string, table_name string, row_count bigint")
 
 
+def quarantine_refresh(spark: SparkSession, source: LogSource) -> DataFrame:
+    """Drain the topics into bronze, setting aside messages that don't fit their columns.
+
+    One stream per topic writes each message once, as a bronze record or with the
+    reason it is set aside, so a message can't be lost or counted twice between the
+    two however the stream is batched or restarted. The records then replace the
+    topic's bronze table and the messages set aside replace ``bronze.quarantine``,
+    all together. A topic without messages leaves its table as it is.
+    """
+    lake = Lakehouse(spark)
+    with lake.refresh() as job:
+        folders, streams = {}, []
+        for table in RAW_TABLES:
+            topic = TOPIC_OF_TABLE[table]
+            folders[table] = progress_folder(spark, "sorted", job.version, table, "data")
+            rows = sort_messages(source.stream(spark).where(F.col("topic") == F.lit(topic)), RAW_COLUMNS[table])
+            progress = progress_folder(spark, "sorted", job.version, table, "progress")
+            streams.append(start_file_sink(rows, folders[table], progress, f"sort_{table}_{job.version}"))
+        await_all(streams)
+        aside = spark.createDataFrame([], QUARANTINE_SCHEMA)
+        for table, path in folders.items():
+            found = read_parquet_if_present(spark, path)
+            if found is None or found.isEmpty():
+                continue
+            job.stage("bronze", table, found.where("reason is null").select("record.*"))
+            aside = aside.unionByName(found.where("reason is not null").drop("record"))
+        job.stage("bronze", "quarantine", aside)
+    return lake.table("bronze", "quarantine")
+
+
+def topic_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages of the folder's log that were set aside while the others replaced bronze."""
+    return quarantine_refresh(spark, folder_log(folder))
+
+
 def _stream_refresh(spark: SparkSession, folder: str, dedupe: bool) -> DataFrame:
     lake = Lakehouse(spark)
     with lake.refresh() as job:

@@ -21,6 +21,8 @@ SILVER_OF_BRONZE = {
     "calendar_raw": ("stg_calendar", stg_calendar),
 }
 
+MARTS = ("neighbourhood_pricing", "host_performance", "monthly_availability")
+
 
 def stage_bronze(job: Refresh, bronze: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Write the bronze tables (concurrently); returns them as written."""

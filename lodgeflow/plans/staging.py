@@ -48,6 +48,7 @@ class Conversion:
 
     ``kind`` is ``text`` (copied), ``flag`` (boolean, no failure possible) or
     ``parse`` (converted to ``data_type`` after ``prepare``; unparsable text fails).
+    A ``strict`` column has no value for a blank, so ``''`` fails as well.
     """
 
     source: str
@@ -55,6 +56,7 @@ class Conversion:
     kind: str
     data_type: DataType | None = None
     prepare: Callable[[Column], Column] = lambda c: c
+    strict: bool = False
 
     def parsed(self, c: Column) -> Parsed:
         text = self.prepare(c)
@@ -85,7 +87,7 @@ def _flag(source: str, rule: Callable[[Column], Column]) -> Conversion:
 
 
 def _strict(source: str, data_type: DataType, target: str | None = None) -> Conversion:
-    return Conversion(source, target or source, "parse", data_type)
+    return Conversion(source, target or source, "parse", data_type, strict=True)
 
 
 def _optional(source: str, data_type: DataType, target: str | None = None, prepare=blank_to_null) -> Conversion:
@@ -184,9 +186,11 @@ class SilverSpec:
         """Bronze column to silver column, for the kept columns."""
         return {r.source: r.target for r in self.rules}
 
-    def build(self, bronze: DataFrame) -> DataFrame:
-        """Filter to the kept rows, then convert and rename every kept column."""
-        return bronze.where(self.keep(bronze)).select(*[r.column(self.name) for r in self.rules])
+    def build(self, bronze: DataFrame, *beside: Column) -> DataFrame:
+        """Filter to the kept rows, then convert and rename every kept column.
+
+        ``beside`` names further columns of bronze that an analysis needs next to silver's."""
+        return bronze.where(self.keep(bronze)).select(*[r.column(self.name) for r in self.rules], *beside)
 
 
 STG_LISTINGS = SilverSpec("stg_listings", "listings_raw", listings_keep, LISTING_RULES)
@@ -210,6 +214,13 @@ def stg_calendar(calendar_bronze: DataFrame) -> DataFrame:
     return STG_CALENDAR.build(calendar_bronze)
 
 
+def strict_blanks(spec: SilverSpec, bronze: DataFrame) -> int:
+    """Cells of the kept rows that are ``''`` in a column whose conversion has no value for a blank."""
+    strict = [F.col(r.source) for r in spec.rules if r.kind == "parse" and r.strict]
+    blanks = reduce(lambda a, b: a + b, [c.eqNullSafe(F.lit("")).cast("long") for c in strict])
+    return bronze.where(spec.keep(bronze)).agg(F.coalesce(F.sum(blanks), F.lit(0))).first()[0]
+
+
 def conversion_violations(spec: SilverSpec, bronze: DataFrame) -> DataFrame:
     """Every non-blank bronze value the silver rules cannot convert, with counts.
 

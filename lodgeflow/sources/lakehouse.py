@@ -23,6 +23,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lodgeflow.sources.commit_log import CommitLog
+
 LAYERS = ("bronze", "silver", "gold")
 
 
@@ -133,6 +135,7 @@ class Lakehouse:
         self.spark = spark
         self.root = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
         self.compression = compression
+        self.publications = CommitLog(spark, f"{self.root}/_publications")
 
     def ensure_layers(self) -> None:
         """Create the three layer databases if absent; never drop them."""
@@ -155,14 +158,22 @@ class Lakehouse:
 
     @contextmanager
     def refresh(self):
-        """Stage tables inside the block; publish them all when it completes."""
+        """Stage tables inside the block; publish them all when it completes.
+
+        If an earlier run was lost while it published, its publication is finished first."""
         self.ensure_layers()
+        self._finish_publication()
         job = Refresh(self, self.new_version())
         yield job
         self._publish(job.staged)
 
     def _publish(self, staged: list[StagedTable]) -> None:
-        """Point every table at its new version; if one can't be, point those before it back."""
+        """Point every table at its new version; if one can't be, point those before it back.
+
+        The intended versions are recorded first, so that a run which dies halfway,
+        between dropping a definition and creating the new one, can be completed.
+        """
+        self._record([[t.layer, t.name, t.path] for t in staged])
         done: list[tuple[StagedTable, str | None]] = []
         try:
             for t in staged:
@@ -174,7 +185,22 @@ class Lakehouse:
                     self._point(t, former)
                 else:
                     self.spark.sql(f"DROP TABLE IF EXISTS {t.qualified}")
+            self._record([])
             raise
+        self._record([])
+
+    def _record(self, pending: list[list[str]]) -> None:
+        """Note which tables are about to move to which folder; nothing once they have."""
+        number, _ = self.publications.latest()
+        self.publications.append(number + 1, {"pending": pending})
+
+    def _finish_publication(self) -> None:
+        """Complete a publication that its run recorded but didn't live to finish."""
+        _, last = self.publications.latest()
+        if last and last["pending"]:
+            for layer, name, path in last["pending"]:
+                self._point(StagedTable(layer, name, path), path)
+            self._record([])
 
     def _location(self, t: StagedTable) -> str | None:
         """Where a table's current version lies; None if there is no such table."""

@@ -15,10 +15,15 @@ unpartitioned logs, with ``topic`` as a plain column, read the same way.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import logging
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
+LOG = logging.getLogger(__name__)
+
 LOG_SCHEMA = StructType(
     [
         StructField("topic", StringType()),
@@ -77,12 +82,20 @@ def encode_rows(df: DataFrame) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
 
 
+@dataclass(frozen=True)
+class Publication:
+    """What one call of :func:`publish` appended to the log."""
+
+    messages: DataFrame
+    sent: dict[str, int]
+
+
 def publish(
     spark: SparkSession,
     log_path: str,
     tables: dict[str, DataFrame],
     partitions: int = 3,
-) -> DataFrame:
+) -> Publication:
     """Append every row of each DataFrame as one unkeyed message on its topic.
 
     Messages spread over ``partitions`` log partitions the way an unkeyed
@@ -92,7 +105,8 @@ def publish(
     increasing inside a task and across tasks), with gaps allowed. Nothing
     earlier in the log is rewritten.
 
-    Returns the messages of this publication, read back from the log.
+    Returns the messages of this publication, read back from the log, and how
+    many were sent on each topic, counted while they were written.
     """
     existing = _last_offsets(spark, log_path)
     frames = []
@@ -110,13 +124,18 @@ def publish(
     messages = frames[0]
     for f in frames[1:]:
         messages = messages.unionByName(f)
-    messages.write.mode("append").partitionBy("topic").parquet(log_path)
+    counted = Observation()
+    counts = [F.count_if(F.col("topic") == F.lit(topic)).alias(f"n{i}") for i, topic in enumerate(tables)]
+    messages.observe(counted, *counts).write.mode("append").partitionBy("topic").parquet(log_path)
+    sent = {topic: int(counted.get[f"n{i}"]) for i, topic in enumerate(tables)}
+    for topic, n in sent.items():
+        LOG.info("%s: %d messages sent", topic, n)
     published = read_log(spark, log_path)
     cond = None
     for topic in tables:
         term = (F.col("topic") == F.lit(topic)) & (F.col("offset") >= F.lit(existing.get(topic, -1) + 1))
         cond = term if cond is None else cond | term
-    return published.where(cond)
+    return Publication(published.where(cond), sent)
 
 
 def _last_offsets(spark: SparkSession, log_path: str) -> dict[str, int]:

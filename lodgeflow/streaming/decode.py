@@ -54,3 +54,50 @@ def decode_messages(messages: DataFrame, columns: list[str]) -> DataFrame:
     single = F.when((F.size(rows) == 1) & F.get(rows, 0).isNotNull(), rows).otherwise(F.raise_error(F.lit("a message is not one JSON object")))
     parsed = messages.select(F.inline_outer(single))
     return parsed.select(*[sanitize_text(F.col(f"`{c}`")).alias(c) for c in columns])
+
+
+# Why a message's record doesn't fit its columns, in the order of the checks.
+UNREADABLE, TOO_LONG, TOO_SHORT = "unreadable", "too long", "too short"
+
+# JSON as the standard has it: Spark's parser is more lenient unless told otherwise.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+END = "#end"
+
+
+def sort_messages(messages: DataFrame, columns: list[str]) -> DataFrame:
+    """Each message either as a decoded ``record`` or with the ``reason`` it is set aside.
+
+    The reasons are: ``unreadable``, the value is NULL or anything but exactly one
+    JSON object; ``too long``, the object has a key that is no column; ``too short``,
+    a column's key is absent or JSON ``null``. The first that applies counts. The
+    record is decoded as :func:`decode_messages` does. Messages set aside keep their
+    value and have no record; the others have no reason and no value. No message
+    fails the query.
+    """
+    # The value is parsed as the first element of an array that ends with a checksum of
+    # it: if anything follows the object, the checksum isn't found in second place.
+    checksum = F.xxhash64("value").cast("string")
+    array = F.concat(F.lit("["), F.col("value"), F.lit(f',{{"{END}":"'), checksum, F.lit('"}]'))
+    element = StructType([*text_schema(columns).fields, StructField(END, StringType())])
+    parsed = messages.select(
+        "topic", "partition", "offset", "value",
+        F.from_json(array, ArrayType(element), STRICT_JSON).alias("parsed"),
+        F.json_object_keys("value").alias("keys"),
+    )
+    found = F.get("parsed", F.lit(0))
+    readable = found.isNotNull() & (F.get("parsed", F.lit(1))[END] == checksum)
+    cells = [found[c] for c in columns]
+    reason = (
+        F.when(~F.coalesce(readable, F.lit(False)), UNREADABLE)
+        .when(F.size(F.array_except("keys", F.array(*[F.lit(c) for c in columns]))) > 0, TOO_LONG)
+        .when(F.exists(F.array(*cells), lambda c: c.isNull()), TOO_SHORT)
+    )
+    record = F.struct(*[sanitize_text(cell).alias(c) for cell, c in zip(cells, columns)])
+    return parsed.select("topic", "partition", "offset", "value", reason.alias("reason"), record.alias("record")).select(
+        "topic",
+        "partition",
+        "offset",
+        "reason",
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+        F.when(F.col("reason").isNull(), F.col("record")).alias("record"),
+    )

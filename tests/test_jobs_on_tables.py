@@ -6,10 +6,9 @@ from __future__ import annotations
 import json
 import uuid
 
-import pytest
 from pyspark.sql import functions as F
 
-from lodgeflow.jobs import product, refresh, silver, streams
+from lodgeflow.jobs import product, silver, streams
 from lodgeflow.jobs.silver import listing_scrape_rows as latest_listing_rows
 from lodgeflow.jobs.streams import folder_log
 from lodgeflow.sources.lakehouse import Lakehouse
@@ -60,15 +59,6 @@ def test_stream_upsert_equals_latest_over_decoded_messages(spark, odd_dir):
         assert got[key]["last_scraped"] == row["last_scraped"]
 
 
-def test_keep_blanks_refresh_fails_and_keeps_tables(spark, small_dir):
-    counts = {r["table_name"]: r["row_count"] for r in refresh.batch_refresh(spark, small_dir).collect()}
-    with pytest.raises(Exception, match="cannot convert"):
-        refresh.keep_empty_refresh(spark, small_dir)
-    lake = Lakehouse(spark)
-    for layer, name in [("bronze", "listings_raw"), ("silver", "stg_listings"), ("gold", "host_performance")]:
-        assert lake.table(layer, name).count() == counts[name]
-
-
 def test_release_gate(spark, small_dir, scratch):
     from lodgeflow.jobs import inputs
     from lodgeflow.plans import marts

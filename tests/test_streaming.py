@@ -113,9 +113,11 @@ def test_publish_round_trip(spark, scratch):
     table = spark.createDataFrame(
         [("1", "a,b", None), ("2", "", 'say "hi"\tthere'), ("2", "", 'say "hi"\tthere')], "listing_id string, id string, comments string"
     )
-    first = publish(spark, log, {"raw.reviews": table})
+    sent = publish(spark, log, {"raw.reviews": table, "raw.calendar": table.where("false")})
+    assert sent.sent == {"raw.reviews": 3, "raw.calendar": 0}
+    first = sent.messages
     assert first.count() == 3
-    second = publish(spark, log, {"raw.reviews": table})
+    second = publish(spark, log, {"raw.reviews": table}).messages
     assert second.count() == 3
     everything = read_log(spark, log)
     assert everything.count() == 6
