@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.llm import byte_bpe, exact_dedup, language_id, line_dedup, mixing, ngram_join, personal_data, pitman_yor, quality_rules, substring_dedup
+from lodgeflow.llm import byte_bpe, exact_dedup, fill_in_middle, language_id, line_dedup, mixing, ngram_join, personal_data, pitman_yor, quality_rules, source_audit, substring_dedup
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,3 +96,15 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of each document, learned from the four fifths that aren't held out."""
     scored = pitman_yor.score_texts(documents(spark, folder), ~held_out(F.col("doc_id"), 5))
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's fill-in-the-middle example and of the text restored from it."""
+    restored = fill_in_middle.restore(fill_in_middle.fill_in_middle(documents(spark, folder)))
+    digests = F.sha2("output", 256).alias("output_sha256"), F.sha2("text", 256).alias("restored_sha256")
+    return restored.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's vocabulary is from the other sources of its language, and its most telling terms."""
+    return source_audit.audit_sources(documents(spark, folder))
