@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.llm import byte_bpe, exact_dedup, fill_in_middle, language_id, line_dedup, mixing, ngram_join, personal_data, pitman_yor, quality_rules, source_audit, substring_dedup
+from lodgeflow.llm import byte_bpe, exact_dedup, fill_in_middle, language_id, line_dedup, mixing, neighbour_search, ngram_join, personal_data, pitman_yor, quality_rules, source_audit, substring_dedup
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,3 +108,8 @@ def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
 def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
     """How far each source's vocabulary is from the other sources of its language, and its most telling terms."""
     return source_audit.audit_sources(documents(spark, folder))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest other vectors found for every twentieth vector, by id, of the ``embeddings`` table."""
+    return neighbour_search.nearest_neighbours(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
