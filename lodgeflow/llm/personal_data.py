@@ -2,12 +2,13 @@
 
 A pattern proposes spans. Card numbers must pass the Luhn check and bank
 account numbers the mod-97 check. Spans that no checksum can confirm start with
-a low score and are only taken when a word such as "phone" stands close before
-them. Everything runs as built-in expressions on whole texts.
+a low score and are only taken when a word such as "phone" or "token" stands
+close before them. Everything runs as built-in expressions on whole texts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -35,8 +36,16 @@ LOCAL_PHONE = Kind(
     "local_phone", r"(?<![0-9+().-])(?<![0-9+().-]\x20)\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])", 0.2,
     r"(?i)\b(phone|telephone|mobile|call|fax|tel|telefon|teléfono|téléphone)\b",
 )
+NATIONAL_ID = Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.2, r"(?i)\b(ssn|social\x20security|tax\x20id|passport|ausweis|pasaporte|passeport)\b")
+# Long strings with a digit are often hashes or names of files; only words before them tell that they open something.
+SECRET = Kind(
+    "secret", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+", 0.2,
+    r"(?i)(\b|_)(token|secret|password|passwd|credentials?|(api|access|private)[\x20_-]?key)\b",
+)
+# Keys whose first letters say what they are.
+ACCESS_KEY = Kind("access_key", r"\b(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36})\b", 0.9)
 ALWAYS = (EMAIL, IP, CARD, PHONE)
-SCORED = (IBAN, LOCAL_PHONE)
+SCORED = (IBAN, LOCAL_PHONE, NATIONAL_ID, SECRET, ACCESS_KEY)
 NEAR = 40
 CHUNK = 512
 
@@ -86,11 +95,20 @@ def _cut(kind: Kind) -> Column:
     return F.when(text.rlike(kind.pattern), cut)
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, also where ``use`` needs it for every element of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _placed(cut: Column) -> Column:
     """Matches with their places, as running sums of the lengths before them."""
-    steps = F.transform(cut.hits, lambda h, i: F.get(cut.gaps, i) + F.length(h))
-    spans = F.transform(F.arrays_zip(_running(steps).alias("end"), cut.hits.alias("hit")), lambda x: F.struct((x["end"] - F.length(x["hit"])).alias("start"), x["end"].alias("end"), x["hit"].alias("hit")))
-    return F.coalesce(spans, F.array().cast("array<struct<start:bigint,end:bigint,hit:string>>"))
+
+    def spans(found: Column) -> Column:
+        steps = F.transform(found.hits, lambda h, i: F.get(found.gaps, i) + F.length(h))
+        placed = F.arrays_zip(_bound(steps, _running).alias("end"), found.hits.alias("hit"))
+        return F.transform(placed, lambda x: F.struct((x["end"] - F.length(x["hit"])).alias("start"), x["end"].alias("end"), x["hit"].alias("hit")))
+
+    return F.coalesce(F.when(cut.isNotNull(), _bound(cut, spans)), F.array().cast("array<struct<start:bigint,end:bigint,hit:string>>"))
 
 
 def _running(values: Column) -> Column:
@@ -101,8 +119,12 @@ def _running(values: Column) -> Column:
         return F.aggregate(part, empty, lambda a, x: F.struct(F.concat(a.sums, F.array(a.last + x)).alias("sums"), (a.last + x).alias("last")), lambda a: a.sums)
 
     chunks = F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / CHUNK).cast("int")), lambda k: scan(F.slice(values, k * CHUNK + 1, F.lit(CHUNK))))
-    ends = scan(F.transform(chunks, lambda c: F.element_at(c, -1)))
-    return F.flatten(F.transform(chunks, lambda c, k: F.transform(c, lambda x: x + F.coalesce(F.get(ends, k - 1), F.lit(0)))))
+
+    def joined(chunks: Column) -> Column:
+        ends = scan(F.transform(chunks, lambda c: F.element_at(c, -1)))
+        return _bound(ends, lambda e: F.flatten(F.transform(chunks, lambda c, k: _bound(F.coalesce(F.get(e, k - 1), F.lit(0)), lambda before: F.transform(c, lambda x: x + before)))))
+
+    return _bound(chunks, joined)
 
 
 def _digits(text: Column) -> Column:
@@ -111,7 +133,7 @@ def _digits(text: Column) -> Column:
 
 def _ip_parts_fit(hit: Column) -> Column:
     """Four parts of at most 255; leading zeros don't count."""
-    return F.forall(F.split(hit, r"\."), lambda p: F.length(F.ltrim(F.lit("0"), p)).between(0, 3) & (F.coalesce(F.try_to_number(F.right(p, F.lit(3)), F.lit("999")), F.lit(0)) <= 255))
+    return F.forall(F.split(hit, r"\."), lambda p: F.length(F.ltrim(p, F.lit("0"))).between(0, 3) & (F.coalesce(F.try_to_number(F.right(p, F.lit(3)), F.lit("999")), F.lit(0)) <= 255))
 
 
 def _phone_length(hit: Column) -> Column:
@@ -120,15 +142,16 @@ def _phone_length(hit: Column) -> Column:
 
 def _luhn(hit: Column) -> Column:
     """16 to 19 digits whose weighted sum is a multiple of ten."""
-    places = F.sequence(F.lit(1), F.lit(19))
 
-    def part(i: Column) -> Column:
-        digit = F.coalesce(F.ascii(F.substring(F.reverse(_digits(hit)), i, F.lit(1))) - 48, F.lit(0))
-        digit = F.greatest(digit, F.lit(0))
-        return F.when(i % 2 == 1, digit).otherwise(F.when(digit > 4, 2 * digit - 9).otherwise(2 * digit))
+    def passes(digits: Column) -> Column:
+        def part(i: Column) -> Column:
+            digit = F.greatest(F.ascii(F.substring(digits, -i, F.lit(1))) - 48, F.lit(0))
+            return F.when(i % 2 == 1, digit).otherwise(F.when(digit > 4, 2 * digit - 9).otherwise(2 * digit))
+
+        total = F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), lambda a, i: a + part(i))
+        return F.when(F.length(digits).between(16, 19), total % 10 == 0).otherwise(False)
 
-    total = F.aggregate(F.transform(places, part), F.lit(0), lambda a, x: a + x)
-    return F.when(F.length(_digits(hit)).between(16, 19), total % 10 == 0).otherwise(False)
+    return _bound(_digits(hit), passes)
 
 
 def _mod97(hit: Column) -> Column:

@@ -56,6 +56,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         *[F.size(c).cast("long").alias(f"n_{k}") for k, c in always.items()],
         F.sha2(personal_data.describe(always), 256).alias("base_sha256"),
         personal_data.describe(always | scored).alias("spans"),
+        sum((F.size(c) for c in (always | scored).values()), F.lit(0)).cast("long").alias("n_spans"),
     )
 
 
