@@ -16,9 +16,12 @@ from lodgeflow.llm.scratch import Scratch
 from lodgeflow.llm.text import words
 
 WINDOW = 5
-# Per measure: the least distance from the median that can count as unusual.
-MARGINS = {"symbols_per_word": 0.25, "marks_per_word": 0.5, "capital_share": 0.4, "dup_line_share": 0.3, "word_length": 6.0}
-SPREADS = 6.0
+# What is counted in each text, and what it is counted against.
+MEASURES = {"symbols": ("n_symbols", "n_words"), "marks": ("n_marks", "n_words"), "capitals": ("n_capitals", "word_chars"), "dup_lines": ("n_dup_lines", "n_lines"), "length": ("word_chars", "n_words")}
+# Three quarters of a group lie below its usual rate; up to a quarter may be junk without moving it.
+USUAL = 0.75
+TIMES_USUAL = 2.0
+CHANCE = 4.0
 LEAST_GROUP = 200
 
 
@@ -62,40 +65,32 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
     )
 
 
-def _measures() -> dict[str, Column]:
-    n = F.col("n_words").cast("double")
-    return {
-        "symbols_per_word": F.col("n_symbols") / n,
-        "marks_per_word": F.col("n_marks") / n,
-        "capital_share": F.col("n_capitals") / F.col("word_chars"),
-        "dup_line_share": F.col("n_dup_lines") / F.col("n_lines"),
-        "word_length": F.col("word_chars") / n,
-    }
-
-
 def sketches(measured: DataFrame) -> DataFrame:
-    """One mergeable quantile sketch per language, source and measure, from documents with enough words."""
-    return measured.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("docs"), *[F.kll_sketch_agg_double(v).alias(k) for k, v in _measures().items()])
+    """One mergeable quantile sketch of each rate per language and source, from documents with enough words."""
+    rates = [F.kll_sketch_agg_double(F.col(count).cast("double") / F.col(of)).alias(k) for k, (count, of) in MEASURES.items()]
+    return measured.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("docs"), *rates)
 
 
 def thresholds(sketched: DataFrame) -> DataFrame:
-    """Upper limits per language and source.
+    """The usual rate of each measure per language and source: the ``USUAL`` quantile of its documents.
 
-    A limit lies ``SPREADS`` times the distance from the lower decile to the
-    median above the median, and never closer than the measure's margin. Junk
-    lies on the upper side, so up to half a group may be junk without moving
-    its own limit much. Groups of fewer than ``LEAST_GROUP`` documents use the
-    merged sketches of their language.
+    Groups of fewer than ``LEAST_GROUP`` documents use the merged sketches of their language.
     """
-    merged = sketched.groupBy("lang").agg(*[F.kll_merge_agg_double(k).alias(f"{k}_all") for k in MARGINS])
+    merged = sketched.groupBy("lang").agg(*[F.kll_merge_agg_double(k).alias(f"{k}_all") for k in MEASURES])
     both = sketched.join(merged.withColumnRenamed("lang", "of"), F.col("lang").eqNullSafe(F.col("of")))
+    sketch = lambda k: F.when(F.col("docs") >= LEAST_GROUP, F.col(k)).otherwise(F.col(f"{k}_all"))
+    usual = [F.kll_sketch_get_quantile_double(sketch(k), F.lit(USUAL)).alias(f"{k}_usual") for k in MEASURES]
+    return both.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *usual)
+
 
-    def limit(k: str) -> Column:
-        sketch = F.when(F.col("docs") >= LEAST_GROUP, F.col(k)).otherwise(F.col(f"{k}_all"))
-        middle, low = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5)), F.kll_sketch_get_quantile_double(sketch, F.lit(0.1))
-        return (middle + F.greatest(F.lit(MARGINS[k]), SPREADS * (middle - low))).alias(f"{k}_limit")
+def is_usual(measure: str) -> Column:
+    """Whether a text counts no more than ``TIMES_USUAL`` its group's usual rate explains.
 
-    return both.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *[limit(k) for k in MARGINS])
+    Short texts vary by chance, so ``CHANCE`` standard deviations of a count come on top,
+    that of a single occurrence at least."""
+    count, of = MEASURES[measure]
+    expected = TIMES_USUAL * F.col(f"{measure}_usual") * F.col(of)
+    return F.col(count) <= expected + CHANCE * F.sqrt(F.greatest(expected, F.lit(1.0)))
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
@@ -103,7 +98,7 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
 
     ``base_failed`` marks fewer than ten words, or more than a fifth of all
     words in five-word windows that occur twice. The rest is kept unless a
-    measure exceeds its group's limit. NULL text has no words; a NULL language
+    measure is well above what is usual in its group. NULL text has no words; a NULL language
     or source is a group of its own; repeated rows are judged alike.
     """
     scratch = Scratch(docs.sparkSession)
@@ -111,8 +106,8 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     measured = scratch.store(measure(docs, id_col, text_col, lang_col, source_col).withColumn("base_failed", failed))
     limits = scratch.store(thresholds(sketches(measured.where("not base_failed"))))
     usual = F.lit(True)
-    for k, v in _measures().items():
-        usual = usual & (v <= F.col(f"{k}_limit"))
+    for k in MEASURES:
+        usual = usual & is_usual(k)
     joined = measured.join(limits, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")), "left")
     kept = F.when(F.col("base_failed"), False).otherwise(F.coalesce(usual, F.lit(True)))
     return joined.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", kept.alias("kept"), "lang", "source")
