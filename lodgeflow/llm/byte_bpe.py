@@ -25,7 +25,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 # The words of byte-level vocabularies: contractions, then letters, digits or other signs with one leading space, then white space.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 IDS = ArrayType(IntegerType())
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 BATCH_CHARS = 4_000_000
 # Decoding holds some hundred bytes of offsets for each id of a slice.
 BATCH_IDS = 250_000

@@ -37,8 +37,8 @@ def marked(words, share, seed):
 
 
 def test_each_group_has_its_own_limit(spark):
-    # A source of lists marks a third of its words; elsewhere the same share is unusual.
-    texts = [marked(80, 0.33 if i % 2 else 0.02, i) for i in range(600)] + [marked(80, 0.33, 600), marked(80, 0.33, 601), marked(80, 1, 602), marked(80, 1, 603)]
+    # A source of lists marks a quarter of its words; elsewhere the same share is unusual.
+    texts = [marked(120, 0.25 if i % 2 else 0.02, i) for i in range(600)] + [marked(120, 0.25, 600), marked(120, 0.25, 601), marked(120, 1, 602), marked(120, 1, 603)]
     docs = table(spark, texts, sources=("prose", "lists"))
     limits = {r.of_source: r for r in quality_rules.thresholds(quality_rules.sketches(quality_rules.measure(docs))).collect()}
     assert limits["lists"].symbols_usual > 5 * limits["prose"].symbols_usual
