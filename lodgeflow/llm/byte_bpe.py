@@ -259,6 +259,9 @@ def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: s
                 ends = np.cumsum([0, *(len(x) // 4 for x in encoded)])
                 ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
                 yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], ids], ["doc_id", "ids"])
+        # The worker lives on for other stages: keep the vocabulary's tables, not the words of this task.
+        for known in (bpe.cache, bpe.spaced, bpe.compatible):
+            known.clear()
 
     return rows.mapInArrow(run, StructType([carried]).add("ids", IDS))
 
