@@ -20,6 +20,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ GRAM = LENGTH - SPREAD + 1
 BIN_CONTEXTS = 8_000
 SMALL_KEYS = 2_000_000
 CROWDED = 2_000
+GROUP = 16
 SLICE = 500
 PIECE = 4_000_000
 
@@ -100,7 +102,7 @@ def repeated_windows(contexts: list[bytes], cut: np.ndarray) -> np.ndarray:
     # Buckets of equal short strings; each round sorts by the buckets at a later offset.
     bucket, depth = _chain_hashes(data, LENGTH // 4), LENGTH // 4
     while depth < LENGTH:
-        bucket = np.unique(bucket, return_inverse=True)[1].reshape(bucket.shape).astype(np.uint64)
+        bucket = pd.factorize(bucket.ravel())[0].reshape(bucket.shape).astype(np.uint64)
         bucket = (bucket[:, :-depth] << np.uint64(32)) | bucket[:, depth:]
         depth *= 2
     # Windows that reach beyond the text equal no other.
@@ -147,6 +149,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     found = scratch.store(rows.select("doc", "text").mapInArrow(read, f"doc {doc}, place long, key long, around long"))
     again = scratch.store(found.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"))
     shared = scratch.store(found.join(small(again, SMALL_KEYS), "key", "left_semi"))
+    scratch.drop(found)
     kinds = scratch.store(shared.groupBy("key", "around").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "place")).alias("one")))
     covered = shared.join(kinds.where("n > 1").select("key", "around"), ["key", "around"], "left_semi").select("doc", (F.col("place") - SPREAD + 1).alias("start"), (F.col("place") + LENGTH).alias("end"))
     mixed = kinds.groupBy("key").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
@@ -208,21 +211,61 @@ def _edge_spans(rows: DataFrame, edges: DataFrame, scratch: Scratch, doc: str) -
 
 
 def _crowded_spans(contexts: DataFrame, scratch: Scratch, doc: str) -> DataFrame:
-    """Spans like those of ``repeated_windows``, with the windows of one anchor counted in many tasks."""
+    """Spans like those of ``repeated_windows``, with the windows of one anchor counted in many tasks.
+
+    ``GROUP`` neighbouring windows are judged together first. If the bytes that all
+    of them share occur once, none of them repeats; if the bytes that they cover
+    together occur again, all do. Only what lies between is counted one by one.
+    """
+    context = f"doc {doc}, place long, key long, n long"
+    names = ["doc", "place", "key", "n"]
+
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, data, start, end in _slices(batches):
+            for whole, first, size in ((False, GROUP - 1, LENGTH - GROUP + 1), (True, 0, LENGTH + GROUP - 1)):
+                hashes = _chain_hashes(data, size)[:, first::GROUP][:, : SPREAD // GROUP].view(np.int64)
+                at = first + GROUP * np.arange(SPREAD // GROUP)
+                row, group = np.nonzero((at >= start[:, None]) & (at + size <= end[:, None]))
+                kept = part.select(names).take(pa.array(row))
+                yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(group), pa.array(np.full(len(row), whole)), pa.array(hashes[row, group])], [*names, "group", "whole", "name"])
+
+    groups = scratch.store(contexts.mapInArrow(outline, f"{context}, group long, whole boolean, name long"))
+    found = groups.join(_repeated(groups, "key", "group", "whole", "name"), ["key", "group", "whole", "name"], "left_semi")
+    whole = F.when(F.col("whole"), F.col("group"))
+    partly = F.collect_list(F.when(~F.col("whole"), F.struct("group", "name")))
+    seen = scratch.store(found.groupBy(*names).agg(F.min(whole).alias("first"), F.max(whole).alias("last"), partly.alias("partly")))
+    open_groups = seen.select(*names, "first", "last", F.explode("partly").alias("g")).select(*names, "first", "last", "g.*")
+    # Groups between two whole ones can't widen a span.
+    asked = open_groups.where("n = 1 and not coalesce(group between first and last, false)").select("key", "group", "name").distinct()
+    wanted = open_groups.join(asked, ["key", "group", "name"], "left_semi").groupBy("doc", "place").agg(F.collect_list("group").alias("groups"))
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(k, SLICE) for k in range(0, batch.num_rows, SLICE)):
-                texts, cut = part.column("context").to_pylist(), part.column("cut").to_numpy()
-                hashes = _chain_hashes(_aligned(texts, cut), LENGTH).view(np.int64)
-                # Only windows within the text have names.
-                names = [row[c : max(c, c + len(t) - LENGTH + 1)] for row, c, t in zip(hashes, cut.tolist(), texts, strict=True)]
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("doc", "place", "key", "n", "cut")), pa.array(names, pa.list_(pa.int64()))], ["doc", "place", "key", "n", "cut", "names"])
-
-    named = scratch.store(contexts.mapInArrow(name, f"doc {doc}, place long, key long, n long, cut int, names array<long>"))
-    windows = named.select("doc", "place", "key", "n", "cut", F.posexplode("names").alias("pos", "name")).withColumn("at", F.col("cut") + F.col("pos"))
-    again = scratch.store(windows.groupBy("key", "at", "name").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("key", "at", "name"))
-    limits = windows.where("n = 1").join(again, ["key", "at", "name"], "left_semi").groupBy("doc", "place").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+        for part, data, start, end in _slices(batches):
+            hashes = _chain_hashes(data, LENGTH).view(np.int64)
+            groups = part.column("groups")
+            row = np.repeat(np.arange(part.num_rows), GROUP * groups.value_lengths().to_numpy())
+            at = (GROUP * groups.flatten().to_numpy()[:, None] + np.arange(GROUP)).ravel()
+            inside = (at >= start[row]) & (at + LENGTH <= end[row])
+            row, at = row[inside], at[inside]
+            kept = part.select(names).take(pa.array(row))
+            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(at), pa.array(hashes[row, at])], [*names, "at", "name"])
+
+    windows = scratch.store(contexts.join(wanted, ["doc", "place"]).select(*contexts.columns, "groups").mapInArrow(name, f"{context}, at long, name long"))
+    single = windows.where("n = 1").join(_repeated(windows, "key", "at", "name"), ["key", "at", "name"], "left_semi")
+    limits = single.groupBy("doc", "place").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    limits = limits.unionByName(seen.where("n = 1 and first is not null").select("doc", "place", (F.col("first") * GROUP).alias("first"), (F.col("last") * GROUP + GROUP - 1).alias("last")))
     start = F.col("place") - SPREAD + 1
     return limits.select("doc", (start + F.col("first")).alias("start"), (start + F.col("last") + LENGTH).alias("end"))
 
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Small batches of contexts, their aligned bytes, and where each text begins and ends in these."""
+    for batch in batches:
+        for part in (batch.slice(k, SLICE) for k in range(0, batch.num_rows, SLICE)):
+            texts, cut = part.column("context").to_pylist(), part.column("cut").to_numpy()
+            yield part, _aligned(texts, cut), cut, cut + [len(t) for t in texts]
+
+
+def _repeated(rows: DataFrame, *columns: str) -> DataFrame:
+    """The values of some columns that more than one row has."""
+    return rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("times")).where("times > 1").select(*columns)
