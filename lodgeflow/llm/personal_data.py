@@ -17,33 +17,36 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of personal data. ``context`` words raise the score of a span by 0.4; 0.5 is needed."""
+    """A kind of personal data. ``context`` words raise the score of a span by 0.4; 0.5 is needed.
+    Every match contains ``sign``, so texts without it need no search."""
 
     name: str
     pattern: str
     score: float
     context: str | None = None
+    sign: str = ""
 
 
 # Possessive repeats keep long runs of digits or letters linear. \G lets a match
 # begin right after the one before it; any other match begins at the start of a run.
-EMAIL = Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", 0.9)
-IP = Kind("ip", r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", 0.7)
+# Looking at the first character before looking behind it passes over most of a text quickly.
+EMAIL = Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", 0.9, sign="@")
+IP = Kind("ip", r"(?=[0-9])(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", 0.7)
 CARD = Kind("card", r"[0-9](?:[\x20-]?[0-9])++", 0.9)
-PHONE = Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0.7)
+PHONE = Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0.7, sign="+")
 IBAN = Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}\b", 0.9)
 LOCAL_PHONE = Kind(
-    "local_phone", r"(?<![0-9+().-])(?<![0-9+().-]\x20)\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])", 0.2,
+    "local_phone", r"(?=[(0-9])(?<![0-9+().-])(?<![0-9+().-]\x20)\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])", 0.2,
     r"(?i)\b(phone|telephone|mobile|call|fax|tel|telefon|teléfono|téléphone)\b",
 )
-NATIONAL_ID = Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.2, r"(?i)\b(ssn|social\x20security|tax\x20id|passport|ausweis|pasaporte|passeport)\b")
+NATIONAL_ID = Kind("national_id", r"(?=[0-9])(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.2, r"(?i)\b(ssn|social\x20security|tax\x20id|passport|ausweis|pasaporte|passeport)\b")
 # Long strings with a digit are often hashes or names of files; only words before them tell that they open something.
 SECRET = Kind(
     "secret", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+", 0.2,
     r"(?i)(\b|_)(token|secret|password|passwd|credentials?|(api|access|private)[\x20_-]?key)\b",
 )
 # Keys whose first letters say what they are.
-ACCESS_KEY = Kind("access_key", r"\b(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36})\b", 0.9)
+ACCESS_KEY = Kind("access_key", r"(?=[Ag])\b(?:AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36})\b", 0.9)
 ALWAYS = (EMAIL, IP, CARD, PHONE)
 SCORED = (IBAN, LOCAL_PHONE, NATIONAL_ID, SECRET, ACCESS_KEY)
 NEAR = 40
@@ -92,7 +95,7 @@ def _cut(kind: Kind) -> Column:
         F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("hits"),
         F.transform(F.split(text, kind.pattern, -1), lambda piece: F.length(piece).cast("long")).alias("gaps"),
     )
-    return F.when(text.rlike(kind.pattern), cut)
+    return F.when(text.contains(kind.sign) & text.rlike(kind.pattern), cut)
 
 
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
