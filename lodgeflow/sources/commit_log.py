@@ -16,6 +16,10 @@ from pyspark.sql import SparkSession
 SUFFIX = ".json"
 
 
+class WrittenByAnother(RuntimeError):
+    """Another writer has taken the record's number first."""
+
+
 class CommitLog:
     def __init__(self, spark: SparkSession, folder: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
@@ -47,7 +51,8 @@ class CommitLog:
             stream.close()
         target = self._path(self._name(number))
         if self._files.exists(target) or not self._files.rename(draft, target):
-            raise RuntimeError(f"{self._name(number)} was written by someone else")
+            self._files.delete(draft, False)
+            raise WrittenByAnother(f"{self._name(number)} was written by someone else")
 
     def _name(self, number: int) -> str:
         return f"{self._folder}/{number:012d}{SUFFIX}"

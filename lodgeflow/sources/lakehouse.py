@@ -14,6 +14,7 @@ cluster sets to shared storage.
 
 from __future__ import annotations
 
+import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -23,9 +24,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.sources.commit_log import CommitLog
+from lodgeflow.sources.commit_log import CommitLog, WrittenByAnother
 
 LAYERS = ("bronze", "silver", "gold")
+# Seconds without progress after which a publication's run is taken for lost.
+LOST_AFTER = 30.0
 
 
 @dataclass
@@ -160,7 +163,8 @@ class Lakehouse:
     def refresh(self):
         """Stage tables inside the block; publish them all when it completes.
 
-        If an earlier run was lost while it published, its publication is finished first."""
+        Runs that publish at the same time take turns. If an earlier run was lost
+        while it published, its publication is finished first."""
         self.ensure_layers()
         self._finish_publication()
         job = Refresh(self, self.new_version())
@@ -173,7 +177,7 @@ class Lakehouse:
         The intended versions are recorded first, so that a run which dies halfway,
         between dropping a definition and creating the new one, can be completed.
         """
-        self._record([[t.layer, t.name, t.path] for t in staged])
+        turn = self._claim([[t.layer, t.name, t.path] for t in staged])
         done: list[tuple[StagedTable, str | None]] = []
         try:
             for t in staged:
@@ -185,22 +189,53 @@ class Lakehouse:
                     self._point(t, former)
                 else:
                     self.spark.sql(f"DROP TABLE IF EXISTS {t.qualified}")
-            self._record([])
+            self._release(turn)
             raise
-        self._record([])
-
-    def _record(self, pending: list[list[str]]) -> None:
-        """Note which tables are about to move to which folder; nothing once they have."""
-        number, _ = self.publications.latest()
-        self.publications.append(number + 1, {"pending": pending})
-
-    def _finish_publication(self) -> None:
-        """Complete a publication that its run recorded but didn't live to finish."""
-        _, last = self.publications.latest()
-        if last and last["pending"]:
-            for layer, name, path in last["pending"]:
-                self._point(StagedTable(layer, name, path), path)
-            self._record([])
+        self._release(turn)
+
+    def _claim(self, pending: list[list[str]]) -> int:
+        """Note which tables are about to move to which folder, once no other publication
+        is under way; the number of that record."""
+        while True:
+            number = self._finish_publication() + 1
+            try:
+                self.publications.append(number, {"pending": pending})
+                return number
+            except WrittenByAnother:
+                continue
+
+    def _release(self, turn: int) -> None:
+        """Note that a claimed publication has ended."""
+        try:
+            self.publications.append(turn + 1, {"pending": []})
+        except WrittenByAnother:
+            pass  # a slow run was taken for lost, and another has completed its publication
+
+    def _finish_publication(self) -> int:
+        """Wait until no publication is under way; the number of the latest record.
+
+        One that its run recorded but didn't live to finish is completed here."""
+        number, last = self.publications.latest()
+        since = time.monotonic()
+        while last and last["pending"]:
+            if time.monotonic() - since < LOST_AFTER:
+                time.sleep(0.1)
+            else:
+                self._take_over(number, last["pending"])
+            newest, last = self.publications.latest()
+            if newest != number:
+                number, since = newest, time.monotonic()
+        return number
+
+    def _take_over(self, number: int, pending: list[list[str]]) -> None:
+        """Complete a lost run's publication, unless another run has begun to."""
+        try:
+            self.publications.append(number + 1, {"pending": pending})
+        except WrittenByAnother:
+            return
+        for layer, name, path in pending:
+            self._point(StagedTable(layer, name, path), path)
+        self._release(number + 1)
 
     def _location(self, t: StagedTable) -> str | None:
         """Where a table's current version lies; None if there is no such table."""

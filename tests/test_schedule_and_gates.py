@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import json
+import threading
+import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -207,3 +210,25 @@ def test_a_publication_cut_off_halfway_is_finished_by_the_next_run(spark, scratc
     assert not lake.exists("bronze", "cut_a")
     lake.replace("bronze", "cut_c", spark.range(1))
     assert [lake.table("bronze", name).count() for name in ("cut_a", "cut_b", "cut_c")] == [2, 2, 1]
+
+
+def test_runs_that_publish_at_the_same_time_take_turns(spark, scratch, monkeypatch):
+    root = fresh(scratch, "lake")
+    point, halfway = Lakehouse._point, threading.Event()
+
+    def slowly(self, table, path):
+        point(self, table, path)
+        if table.name == "turn_a":
+            halfway.set()
+            time.sleep(2)
+
+    monkeypatch.setattr(Lakehouse, "_point", slowly)
+    with ThreadPoolExecutor(1) as pool:
+        slow = pool.submit(lambda: Lakehouse(spark, root).replace("bronze", "turn_a", spark.range(1)).count())
+        assert halfway.wait(60)
+        assert Lakehouse(spark, root).replace("bronze", "turn_b", spark.range(2)).count() == 2
+        assert slow.result() == 1
+    with ThreadPoolExecutor(4) as pool:
+        sizes = list(pool.map(lambda n: Lakehouse(spark, root).replace("bronze", f"turn_{n}", spark.range(n)).count(), range(1, 9)))
+    assert sizes == list(range(1, 9))
+    assert Lakehouse(spark, root).publications.latest()[1] == {"pending": []}
