@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
-from lodgeflow.jobs import refresh, schedule, streams
+from lodgeflow.jobs import refresh, schedule, silver, streams
 from lodgeflow.operators.maintenance import KeyedTable
 from lodgeflow.plans.pipeline import MARTS
 from lodgeflow.sources.commit_log import CommitLog
@@ -232,3 +232,21 @@ def test_runs_that_publish_at_the_same_time_take_turns(spark, scratch, monkeypat
         sizes = list(pool.map(lambda n: Lakehouse(spark, root).replace("bronze", f"turn_{n}", spark.range(n)).count(), range(1, 9)))
     assert sizes == list(range(1, 9))
     assert Lakehouse(spark, root).publications.latest()[1] == {"pending": []}
+
+
+def test_silver_listings_are_replaced_while_another_run_publishes(spark, tiny_dir, monkeypatch):
+    point, halfway = Lakehouse._point, threading.Event()
+
+    def slowly(self, table, path):
+        point(self, table, path)
+        if table.name == "turn_slow":
+            halfway.set()
+            time.sleep(5)
+
+    monkeypatch.setattr(Lakehouse, "_point", slowly)
+    with ThreadPoolExecutor(1) as pool:
+        slow = pool.submit(lambda: Lakehouse(spark).replace("gold", "turn_slow", spark.range(1)).count())
+        assert halfway.wait(60)
+        expected = read_table(spark, tiny_dir, "listings_raw").where("id is not null and id <> ''").count()
+        assert silver.stg_listings_job(spark, tiny_dir).count() == expected
+        assert slow.result() == 1
