@@ -6,6 +6,7 @@ All texts, names and numbers are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -208,3 +209,12 @@ def test_scores_of_held_out_texts_beat_single_word_counts(spark):
     rows = pitman_yor.score_texts(table(spark, texts), F.col("doc_id") % 5 != 1).where("not learned").collect()
     assert len(rows) == 12 and all(r.score > r.base_score for r in rows)
     assert all(r.n_tokens == 82 and r.n_known == 81 for r in rows)
+
+
+def test_each_previous_word_has_its_own_restaurant(spark):
+    """With 400 different previous words, each followed by one word only, the next word is nearly certain."""
+    rng = random.Random(4)
+    texts = [" ".join(f"first{k} second{k}" for k in rng.sample(range(400), 200)) for _ in range(60)]
+    rows = pitman_yor.score_texts(table(spark, texts), F.col("doc_id") % 5 != 1).where("not learned").collect()
+    # Half of the words could be foreseen: what remains is the choice of 200 pairs, each one of 400.
+    assert len(rows) == 12 and all(r.score > -200 * math.log10(400) * 1.15 for r in rows)
