@@ -161,11 +161,15 @@ class ByteBpe(TokenBytes):
                 last = out[-1] if out else -1
                 token = shorter[token]
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as consecutive 32-bit integers."""
+    def forget(self, most: int) -> None:
+        """Empty the caches that hold more than this many entries."""
         for known in (self.cache, self.spaced, self.compatible):
-            if len(known) > CACHED_WORDS:
+            if len(known) > most:
                 known.clear()
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as consecutive 32-bit integers."""
+        self.forget(CACHED_WORDS)
         if self.cut_special is None or not any(map(text.__contains__, self.special)):
             return self._encode_plain(text)
         parts = self.cut_special.split(text)
@@ -259,6 +263,8 @@ def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: s
                 ends = np.cumsum([0, *(len(x) // 4 for x in encoded)])
                 ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
                 yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], ids], ["doc_id", "ids"])
+        # The worker may go on with other work, which needs the room.
+        bpe.forget(0)
 
     return rows.mapInArrow(run, StructType([carried]).add("ids", IDS))
 

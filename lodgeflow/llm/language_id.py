@@ -27,7 +27,7 @@ STATES = 5
 SAMPLE_PER_LANGUAGE = 1500
 STEPS = 260
 BATCH = 256
-COLUMNS = 8192
+COLUMNS = 4096
 BATCH_BYTES = 8_000_000
 UNKNOWN = "und"
 
@@ -97,7 +97,9 @@ class Network:
         """Each position's language probabilities and the states that they came from."""
         ahead, behind = keep or (None, None)
         states = np.concatenate([self.forward.run(data, ahead), self.backward.run(data[::-1], behind)[::-1]], axis=1)
-        chance = np.exp(self.label @ states + self.bias[:, None])
+        chance = self.label @ states
+        chance += self.bias[:, None]
+        np.exp(chance, out=chance)
         chance /= chance.sum(axis=1, keepdims=True)
         return chance, states
 

@@ -1,5 +1,6 @@
 """Intermediate tables and shuffle files go as soon as nothing reads them."""
 
+import os
 import tempfile
 import time
 from fractions import Fraction
@@ -7,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from lodgeflow.llm import line_dedup, ngram_join
+from lodgeflow.llm import byte_bpe, line_dedup, ngram_join
 from lodgeflow.llm.scratch import Scratch
 from lodgeflow.session import checkpoint_root
 
@@ -43,3 +44,13 @@ def test_operators_keep_only_tables_that_their_result_reads(spark):
     left, rows = tables_left(spark, lambda: line_dedup.deduplicate_lines(docs))
     assert left == 1
     assert {r.row.doc_id: r.n_dropped for r in rows} == {1: 0, 2: 1, 3: 0}
+
+
+def test_an_encoder_forgets_words():
+    vocabulary = byte_bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    bpe = byte_bpe.ByteBpe(vocabulary)
+    ids = bpe.encode("lamps by the harbour")
+    assert bpe.cache
+    bpe.forget(0)
+    assert not bpe.cache and not bpe.spaced and not bpe.compatible
+    assert bpe.encode("lamps by the harbour") == ids
