@@ -154,7 +154,9 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     mixed = kinds.groupBy("key").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     edges = scratch.store(kinds.join(mixed, "key").select("key", "n", "one.doc", "one.place"))
     spans = covered.unionAll(_edge_spans(rows, edges, scratch, doc))
-    by_doc = spans.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    # Whole texts are shuffled last, when nothing else takes room any more.
+    by_doc = scratch.store(spans.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+    scratch.keep(by_doc)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
