@@ -203,9 +203,9 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
             "once": [int((dishes == 1).sum())], "twice": [int((dishes == 2).sum())],
         })
 
-    first = scratch.store(model.select("pairs", "counts").mapInArrow(first_tables, SHARES).groupBy("part").applyInArrow(add_first, f"{SHARES}, once long, twice long"))
-    shared_discount = _discount(*first.agg(F.sum("once"), F.sum("twice")).first())
-    first = first.drop("once", "twice")
+    first_stored = scratch.store(model.select("pairs", "counts").mapInArrow(first_tables, SHARES).groupBy("part").applyInArrow(add_first, f"{SHARES}, once long, twice long"))
+    shared_discount = _discount(*first_stored.agg(F.sum("once"), F.sum("twice")).first())
+    first = first_stored.drop("once", "twice")
 
     def more_tables(newest: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,6 +232,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         run = _sweep(totals[-1], discount, shared_discount, sweep > BURN_IN, seed + sweep)
         state = scratch.store(state.groupBy("part").cogroup(replies.groupBy("part")).applyInArrow(run, state.schema))
         totals.append(pairs + (state.agg(F.sum("more")).first()[0] or 0))
+        scratch.keep(texts, model, first_stored, state)
     all_tables = np.array(totals[-samples:], float)[:, None]
 
     def answer_pairs(model: pa.Table, state: pa.Table) -> pa.Table:

@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from lodgeflow.llm import byte_bpe, line_dedup, ngram_join, substring_dedup
+from lodgeflow.llm import byte_bpe, line_dedup, ngram_join, pitman_yor, substring_dedup
 from lodgeflow.llm.scratch import Scratch
 from lodgeflow.session import checkpoint_root
 
@@ -47,6 +47,9 @@ def test_operators_keep_only_tables_that_their_result_reads(spark):
     left, rows = tables_left(spark, lambda: substring_dedup.remove_repeated_strings(docs))
     assert left == 1
     assert {r.doc_id: r.n_removed > 0 for r in rows} == {1: False, 2: False, 3: True}
+    left, rows = tables_left(spark, lambda: pitman_yor.score_texts(docs, F.lit(True)))
+    assert left == 4
+    assert {r.doc_id: r.n_tokens for r in rows} == {1: 15, 2: 15, 3: 66}
 
 
 def test_an_encoder_forgets_words():
